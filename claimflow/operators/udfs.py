@@ -12,9 +12,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def paid_ratio_udf(paid: pd.Series, billed: pd.Series, factor: pd.Series) -> pd.Series:
     """paid / billed x factor, rounded to 4 decimals half away from zero.
 
@@ -35,7 +36,7 @@ def paid_ratio(lines: DataFrame, factor: float = 1.0) -> DataFrame:
 
 
 def make_sum_above(threshold: float = 500.0):
-    @pandas_udf("double")
+    @pandas_udf(DoubleType())
     def sum_above(values: pd.Series) -> float:
         v = values.astype("float64")
         return float(v[v > threshold].sum())

@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
+# Reader setting that keeps '' apart from NULL when reading CSV back.
+NULL_SENTINEL = "\u0000"
+
 # Sub-folder of a sequence-file target that holds the parts.
 SEQUENCE_PARTS = "sequence"
 
@@ -31,13 +34,21 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
         .option("escape", '"')
         .option("emptyValue", '""')
         .option("dateFormat", "yyyy-MM-dd")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back :func:`write_csv` output with the table's schema."""
+    """Read back :func:`write_csv` output with the table's schema.
+
+    An unquoted empty field is NULL and ``""`` is ''. The CSV reader maps both
+    to its ``nullValue``, so that is set to a character data never holds.
+    """
     return (spark.read
             .option("header", "false")
+            .option("nullValue", NULL_SENTINEL)
+            .option("emptyValue", "")
             .option("quote", '"')
             .option("escape", '"')
             .option("multiLine", "true")
