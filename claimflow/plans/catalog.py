@@ -37,7 +37,7 @@ from claimflow.plans.feeds import (
     accepted_feed, feed_records, layouts_from_tables, load_feeds, status_counts,
     trap_all)
 from claimflow.plans.incremental import incremental_feed_load
-from claimflow.session import read_table, work_dir
+from claimflow.session import read_table, spread, work_dir
 from claimflow.sources.layout import (
     STATUS, check_mixed_records, check_records, fail_on_invalid, lenient_records,
     zero_default_records)
@@ -52,7 +52,7 @@ def _spans(spark, sf_dir):
 
 
 def _medical(spark, sf_dir):
-    return _t(spark, sf_dir, "medical_lines")
+    return spread(_t(spark, sf_dir, "medical_lines"))
 
 
 def _rx(spark, sf_dir):
@@ -68,7 +68,7 @@ def _proc(spark, sf_dir):
 
 
 def _records(spark, sf_dir):
-    return _t(spark, sf_dir, "feed_records")
+    return spread(_t(spark, sf_dir, "feed_records"))
 
 
 # --- Aggregations ---------------------------------------------------------

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from claimflow.session import read_table
 from claimflow.sources.layout import (
-    STATUS, Layout, accepted_records, check_mixed_records, check_records, rejected_fields)
+    ERRORS, FIELDS, STATUS, Layout, accepted_records, check_mixed_records, check_records,
+    rejected_fields, typed_columns)
 
 # Typed table whose columns and types form each feed's layout.
 FEED_TABLES = {"eligibility": "member_spans", "medical": "medical_lines", "pharmacy": "rx_fills"}
@@ -102,3 +103,53 @@ def load_feeds(records: DataFrame, layouts: dict[str, Layout], out_dir: str,
     finally:
         checked.unpersist()
     return LoadResult(tables, trap_path)
+
+
+@dataclass
+class StagedFeed:
+    """A feed's records checked and typed once, stored by outcome.
+
+    The staging table holds the ``keep`` columns, the typed layout columns
+    (NULL where a field is invalid or missing), the field errors, the field
+    count and the outcome, partitioned by outcome. Accepted rows and the trap
+    are both read from it, so the raw records are split and checked once and
+    each reader prunes to its partition.
+    """
+
+    path: str
+    keep: list[str]
+    layout: Layout
+
+    def _read(self, spark: SparkSession, statuses: list[str]) -> DataFrame:
+        return (spark.read.parquet(self.path)
+                     .where(F.col("_status").isin(*statuses)))
+
+    def accepted(self, spark: SparkSession, keep: list[str] | None = None) -> DataFrame:
+        keep = self.keep if keep is None else keep
+        return self._read(spark, ["accepted"]).select(*keep, *self.layout.names)
+
+    def trap(self, spark: SparkSession, keep: list[str] | None = None) -> DataFrame:
+        keep = keep or self.keep
+        bad = self._read(spark, ["invalid", "short"])
+        invalid = (bad.where(F.col("_status") == F.lit("invalid"))
+                      .select(*keep, F.explode("_errors").alias("e"))
+                      .select(*keep, F.col("e.field").alias("field"),
+                              F.col("e.type").alias("type"), F.col("e.value").alias("value")))
+        short = (bad.where(F.col("_status") == F.lit("short"))
+                    .select(*keep, F.lit(None).cast("string").alias("field"),
+                            F.lit("record").alias("type"),
+                            F.col("_field_count").cast("string").alias("value")))
+        return invalid.unionByName(short)
+
+
+def stage_feed(records: DataFrame, feed: str, layout: Layout, path: str,
+               keep: list[str] | None = None) -> StagedFeed:
+    """Check and type one feed's records in a single pass into ``path``."""
+    keep = keep or ["record_id", "feed", "file_name"]
+    checked = check_records(feed_records(records, feed), layout)
+    staged = checked.select(*keep, *typed_columns(layout),
+                            F.col(ERRORS).alias("_errors"),
+                            F.size(F.col(FIELDS)).alias("_field_count"),
+                            F.col(STATUS).alias("_status"))
+    staged.write.mode("overwrite").partitionBy("_status").parquet(path)
+    return StagedFeed(path, keep, layout)

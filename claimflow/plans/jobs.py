@@ -24,7 +24,7 @@ from claimflow.operators.masters import (
 from claimflow.operators.reshape import LATEST_SPAN_ORDER, latest_per_key
 from claimflow.operators.timeline import member_timeline
 from claimflow.params import DEFAULT_PARAMS, RunParams
-from claimflow.plans.feeds import accepted_feed, feed_records, trap_feed
+from claimflow.plans.feeds import feed_records, stage_feed
 from claimflow.sources.layout import Layout
 
 
@@ -40,22 +40,29 @@ def _out(out_dir: str, name: str) -> str:
     return f"{out_dir.rstrip('/')}/{name}"
 
 
+def _stage(records: DataFrame, feed: str, layout: Layout, out_dir: str):
+    staged = stage_feed(records, feed, layout, _out(out_dir, f"staged/{feed}"))
+    return staged
+
+
 def eligibility_job(records: DataFrame, layout: Layout, out_dir: str,
                     params: RunParams = DEFAULT_PARAMS) -> JobOutput:
     """Raw eligibility records → trap, cleansed spans (CSV) and member id map.
 
-    Accepted records are cleansed with the eligibility rules; the member id
-    map numbers their distinct members densely in key order and is written
-    as comma-joined text.
+    Records are checked and typed once into a staging table partitioned by
+    outcome; the trap, the cleansed spans and the member ids all read it.
+    The member id map numbers the distinct members of accepted records densely
+    in key order and is written as comma-joined text.
     """
+    spark = records.sparkSession
     paths = {"trap": _out(out_dir, "trap"), "spans": _out(out_dir, "spans"),
              "member_ids": _out(out_dir, "member_ids")}
-    trap_feed(records, "eligibility", layout).write.mode("overwrite").parquet(paths["trap"])
-    typed = accepted_feed(records, "eligibility", layout)
+    staged = _stage(records, "eligibility", layout, out_dir)
+    staged.trap(spark).write.mode("overwrite").parquet(paths["trap"])
+    typed = staged.accepted(spark, ["record_id"])
     cleansed = cleanse_eligibility(typed, params)
     sinks.write_csv(cleansed.drop("record_id"), paths["spans"])
-    ids = dense_ids(typed)
-    sinks.write_text(ids, paths["member_ids"])
+    sinks.write_text(dense_ids(typed), paths["member_ids"])
     return JobOutput(cleansed, paths)
 
 
@@ -66,64 +73,82 @@ def eligibility_variant_job(records: DataFrame, layout: Layout, out_dir: str,
     Spans are written as (empty key, comma-joined line) and members as
     (empty key, "member,unique id").
     """
+    spark = records.sparkSession
     paths = {"trap": _out(out_dir, "trap"), "spans": _out(out_dir, "spans"),
              "member_uids": _out(out_dir, "member_uids")}
-    trap_feed(records, "eligibility", layout).write.mode("overwrite").parquet(paths["trap"])
-    typed = accepted_feed(records, "eligibility", layout)
+    staged = _stage(records, "eligibility", layout, out_dir)
+    staged.trap(spark).write.mode("overwrite").parquet(paths["trap"])
+    typed = staged.accepted(spark, ["record_id"])
     cleansed = cleanse_eligibility_overwrite(typed, params)
     sinks.write_sequence_file(cleansed.drop("record_id"), paths["spans"])
     sinks.write_sequence_file(unique_ids(typed), paths["member_uids"])
     return JobOutput(cleansed, paths)
 
 
-def member_ids_from_feed(records: DataFrame, layout: Layout) -> DataFrame:
+def member_ids_from_feed(records: DataFrame, layout: Layout, out_dir: str) -> DataFrame:
     """Dense member ids of the eligibility records the layout accepts."""
-    return dense_ids(accepted_feed(records, "eligibility", layout))
+    staged = _stage(records, "eligibility", layout, out_dir)
+    return dense_ids(staged.accepted(records.sparkSession, ["record_id"]))
 
 
 MEDICAL_ANNOTATIONS = ["selected_procedure_type", "facility", "duplicate_flag", "reversal_flag"]
 
 
+def _write_table_and_text(df: DataFrame, table_path: str, text_path: str) -> DataFrame:
+    """Write ``df`` as Parquet, then its comma-joined lines from the written
+    table; returns the table read back (no recomputation downstream)."""
+    spark = df.sparkSession
+    df.write.mode("overwrite").parquet(table_path)
+    written = spark.read.parquet(table_path)
+    sinks.write_text(written, text_path)
+    return written
+
+
 def medical_job(records: DataFrame, layouts: dict[str, Layout], diag_master: DataFrame,
                 proc_master: DataFrame, out_dir: str,
                 params: RunParams = DEFAULT_PARAMS,
                 member_ids: DataFrame | None = None) -> JobOutput:
     """Raw medical records → known members' lines, cleansed, annotated and
-    grouped → comma-joined text.
+    grouped → Parquet table and comma-joined text.
 
     Order matters: defaults first (so a line with no claim type and no
     provider name gets facility 'BLANK'), then annotation, then the grouping
     lookups, which overwrite the defaulted grouping columns.
     """
-    paths = {"trap": _out(out_dir, "trap"), "lines": _out(out_dir, "lines")}
-    layout = layouts["medical"]
-    trap_feed(records, "medical", layout).write.mode("overwrite").parquet(paths["trap"])
+    spark = records.sparkSession
+    paths = {"trap": _out(out_dir, "trap"), "lines": _out(out_dir, "lines"),
+             "table": _out(out_dir, "lines_table")}
+    staged = _stage(records, "medical", layouts["medical"], out_dir)
+    staged.trap(spark).write.mode("overwrite").parquet(paths["trap"])
     if member_ids is None:
-        member_ids = member_ids_from_feed(records, layouts["eligibility"])
-    typed = accepted_feed(records, "medical", layout)
+        member_ids = member_ids_from_feed(records, layouts["eligibility"], out_dir)
+    typed = staged.accepted(spark, ["record_id"])
     known = join_members(typed, member_ids)
     cleansed = cleanse_medical(known, params)
     annotated = annotate_claims(cleansed)
     grouped = enrich_procedures(enrich_diagnoses(annotated, diag_master,
                                                  lookup=diagnosis_lookup(diag_master)),
                                 proc_master, lookup=procedure_lookup(proc_master))
-    sinks.write_text(grouped, paths["lines"])
-    return JobOutput(grouped, paths)
+    written = _write_table_and_text(grouped, paths["table"], paths["lines"])
+    return JobOutput(written, paths)
 
 
 def pharmacy_job(records: DataFrame, layouts: dict[str, Layout], out_dir: str,
                  params: RunParams = DEFAULT_PARAMS,
                  member_ids: DataFrame | None = None) -> JobOutput:
-    """Raw pharmacy records → known members' fills, cleansed → comma-joined text."""
-    paths = {"trap": _out(out_dir, "trap"), "fills": _out(out_dir, "fills")}
-    layout = layouts["pharmacy"]
-    trap_feed(records, "pharmacy", layout).write.mode("overwrite").parquet(paths["trap"])
+    """Raw pharmacy records → known members' fills, cleansed → Parquet table
+    and comma-joined text."""
+    spark = records.sparkSession
+    paths = {"trap": _out(out_dir, "trap"), "fills": _out(out_dir, "fills"),
+             "table": _out(out_dir, "fills_table")}
+    staged = _stage(records, "pharmacy", layouts["pharmacy"], out_dir)
+    staged.trap(spark).write.mode("overwrite").parquet(paths["trap"])
     if member_ids is None:
-        member_ids = member_ids_from_feed(records, layouts["eligibility"])
-    typed = accepted_feed(records, "pharmacy", layout)
+        member_ids = member_ids_from_feed(records, layouts["eligibility"], out_dir)
+    typed = staged.accepted(spark, ["record_id"])
     cleansed = cleanse_pharmacy(join_members(typed, member_ids), params)
-    sinks.write_text(cleansed, paths["fills"])
-    return JobOutput(cleansed, paths)
+    written = _write_table_and_text(cleansed, paths["table"], paths["fills"])
+    return JobOutput(written, paths)
 
 
 def member_timeline_job(spans: DataFrame, medical: DataFrame, pharmacy: DataFrame,
