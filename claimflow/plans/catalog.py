@@ -39,8 +39,8 @@ from claimflow.plans.feeds import (
 from claimflow.plans.incremental import incremental_feed_load
 from claimflow.session import read_table, spread, work_dir
 from claimflow.sources.layout import (
-    STATUS, check_mixed_records, check_records, fail_on_invalid, lenient_records,
-    zero_default_records)
+    STATUS, accepted_records, check_mixed_records, check_records, fail_on_invalid,
+    lenient_records, zero_default_records)
 
 
 def _t(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
