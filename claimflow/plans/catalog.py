@@ -94,22 +94,27 @@ def gender_mix_by_group(spark, sf_dir):
 
 
 def diagnosis_dimension_table(spark, sf_dir):
+    """Diagnosis grouping dimension: one row per code, latest master row, description fallback."""
     return diagnosis_dimension(_diag(spark, sf_dir))
 
 
 def grouper_dictionary_table(spark, sf_dir):
+    """Grouper and super-grouper ids with the description of their earliest master row."""
     return grouper_dictionaries(_diag(spark, sf_dir))
 
 
 def procedure_dimension_table(spark, sf_dir):
+    """Procedure grouping dimension: one row per (code, code type), latest master row."""
     return procedure_dimension(_proc(spark, sf_dir))
 
 
 def provider_name_words(spark, sf_dir):
+    """Word counts of provider names over all medical lines, case-sensitive."""
     return A.word_count(_medical(spark, sf_dir), "prv_first_name")
 
 
 def latest_span_per_member(spark, sf_dir):
+    """Each member's latest eligibility span, all columns."""
     return latest_per_key(_spans(spark, sf_dir))
 
 
@@ -120,11 +125,13 @@ def _member_lists(spark, sf_dir):
 
 
 def member_lists_union_all(spark, sf_dir):
+    """Span and fill member lists stacked by position, fills padded with ''."""
     a, b = _member_lists(spark, sf_dir)
     return union_all_padded(a, b, "")
 
 
 def member_lists_union_distinct(spark, sf_dir):
+    """Distinct rows of span and fill member lists, fills padded with NULL."""
     a, b = _member_lists(spark, sf_dir)
     return union_distinct_padded(a, b)
 
@@ -132,18 +139,21 @@ def member_lists_union_distinct(spark, sf_dir):
 # --- Cleansing rules ------------------------------------------------------
 
 def default_gender_and_zip(spark, sf_dir):
+    """Gender 'U' and zip 'BK' where empty; white space kept."""
     return _spans(spark, sf_dir).select(
         "dw_record_id", R.default_string("mbr_gender", "U").alias("mbr_gender"),
         R.default_string("mbr_zip", "BK").alias("mbr_zip"))
 
 
 def default_coverage_dates(spark, sf_dir):
+    """Missing coverage dates set to 2099-12-31."""
     return _spans(spark, sf_dir).select(
         "dw_record_id", R.default_date("ins_med_eff_date").alias("ins_med_eff_date"),
         R.default_date("ins_med_term_date").alias("ins_med_term_date"))
 
 
 def default_fill_numbers(spark, sf_dir):
+    """Missing pharmacy amounts and days of supply set to zero of their type."""
     rx = _rx(spark, sf_dir)
     types = dict(rx.dtypes)
     return rx.select("dw_record_id", *[R.default_number(c, types[c]).alias(c) for c in
@@ -151,6 +161,7 @@ def default_fill_numbers(spark, sf_dir):
 
 
 def imputed_birth_dates(spark, sf_dir):
+    """Missing birth dates imputed from the relationship class."""
     p = DEFAULT_PARAMS
     return _spans(spark, sf_dir).select(
         "dw_record_id", "mbr_relationship_class",
@@ -158,6 +169,7 @@ def imputed_birth_dates(spark, sf_dir):
 
 
 def inferred_relationship_codes(spark, sf_dir):
+    """Empty relationship codes inferred from age at the cycle end."""
     return _spans(spark, sf_dir).select(
         "dw_record_id", "mbr_dob",
         R.infer_relationship_code("mbr_relationship_code", "mbr_dob", DEFAULT_PARAMS)
@@ -165,46 +177,55 @@ def inferred_relationship_codes(spark, sf_dir):
 
 
 def relationship_descriptions(spark, sf_dir):
+    """Relationship descriptions derived from the code alone."""
     return _spans(spark, sf_dir).select(
         "dw_record_id", "mbr_relationship_code",
         R.describe_relationship("mbr_relationship_code").alias("mbr_relationship_desc"))
 
 
 def cleansed_members(spark, sf_dir):
+    """Member rules in order: birth date, relationship code, description, gender."""
     return cleanse_member(_spans(spark, sf_dir)).select(
         "dw_record_id", "mbr_dob", "mbr_relationship_code", "mbr_relationship_desc",
         "mbr_gender")
 
 
 def cleansed_eligibility(spark, sf_dir):
+    """Eligibility spans after the eligibility rule set, all columns."""
     return cleanse_eligibility(_spans(spark, sf_dir))
 
 
 def cleansed_medical(spark, sf_dir):
+    """Medical lines after member rules and claim-field defaults, all columns."""
     return cleanse_medical(_medical(spark, sf_dir))
 
 
 def cleansed_pharmacy(spark, sf_dir):
+    """Pharmacy fills after member rules and fill-field defaults, all columns."""
     return cleanse_pharmacy(_rx(spark, sf_dir))
 
 
 def cleansed_eligibility_overwrite(spark, sf_dir):
+    """Eligibility spans with birth date and code recomputed even when present."""
     return cleanse_eligibility_overwrite(_spans(spark, sf_dir))
 
 
 # --- Classification -------------------------------------------------------
 
 def procedure_categories(spark, sf_dir):
+    """Surgical procedure category of each medical line ('' when none)."""
     return classify_procedure(_medical(spark, sf_dir)).select(
         "dw_record_id", "svc_procedure_type", "svc_procedure_code", "selected_procedure_type")
 
 
 def claim_facilities(spark, sf_dir):
+    """Facility of each medical line: provider name for UB04 claims, else Other."""
     return derive_facility(_medical(spark, sf_dir)).select(
         "dw_record_id", "rev_claim_type", "facility")
 
 
 def annotated_claims(spark, sf_dir):
+    """Category, facility and duplicate and reversal flags of each medical line."""
     return annotate_claims(_medical(spark, sf_dir)).select(
         "dw_record_id", "selected_procedure_type", "facility", "duplicate_flag",
         "reversal_flag")
@@ -213,18 +234,22 @@ def annotated_claims(spark, sf_dir):
 # --- Member ids and lookups -----------------------------------------------
 
 def dense_member_id_map(spark, sf_dir):
+    """Distinct eligible members numbered 1..N in key order."""
     return dense_ids(_spans(spark, sf_dir))
 
 
 def unique_member_id_map(spark, sf_dir):
+    """Distinct eligible members with a unique long id."""
     return unique_ids(_spans(spark, sf_dir))
 
 
 def claims_with_member_ids(spark, sf_dir):
+    """Medical lines of known members with their dense member id."""
     return join_members(_medical(spark, sf_dir), dense_ids(_spans(spark, sf_dir)))
 
 
 def gender_from_latest_span(spark, sf_dir):
+    """Line gender overwritten from the member's latest span; NULL without one."""
     latest = latest_per_key(_spans(spark, sf_dir).select(
         "dw_member_id", "mbr_gender", "ins_med_term_date", "ins_med_eff_date",
         "mbr_relationship_code", "ins_emp_group_id", "dw_record_id"))
@@ -233,23 +258,28 @@ def gender_from_latest_span(spark, sf_dir):
 
 
 def primary_diagnosis_groups(spark, sf_dir):
+    """Primary diagnosis grouping of each medical line."""
     lines = _medical(spark, sf_dir).select("dw_record_id", "svc_diag_1_code")
     return enrich_diagnoses(lines, _diag(spark, sf_dir), slots=1)
 
 
 def diagnosis_groups(spark, sf_dir):
+    """Grouping attributes for all nine diagnosis slots of each medical line."""
     return enrich_diagnoses(_medical(spark, sf_dir), _diag(spark, sf_dir))
 
 
 def procedure_groups(spark, sf_dir):
+    """Grouping attributes for the seven procedure slots of each medical line."""
     return enrich_procedures(_medical(spark, sf_dir), _proc(spark, sf_dir))
 
 
 def diagnosis_groups_fill_blank(spark, sf_dir):
+    """Diagnosis slot groupings with empty master attributes as Ungroupable."""
     return enrich_diagnoses(_medical(spark, sf_dir), _diag(spark, sf_dir), fill_blank=True)
 
 
 def master_validation(spark, sf_dir):
+    """Width and version counts of both grouping masters."""
     v = DEFAULT_PARAMS.master_version
     return validate_master(_diag(spark, sf_dir), "diagnosis", v).unionByName(
         validate_master(_proc(spark, sf_dir), "procedure", v))
@@ -258,6 +288,7 @@ def master_validation(spark, sf_dir):
 # --- Reshaping ------------------------------------------------------------
 
 def pharmacy_timeline_columns(spark, sf_dir):
+    """Pharmacy columns kept, reordered and renamed for the timeline."""
     return project_columns(_rx(spark, sf_dir),
                            ["dw_member_id", "svc_service_frm_date", "svc_ndc_code",
                             "rev_paid_amt"],
@@ -265,6 +296,7 @@ def pharmacy_timeline_columns(spark, sf_dir):
 
 
 def eligibility_with_run_constants(spark, sf_dir):
+    """Run parameters added to each eligibility row."""
     p = DEFAULT_PARAMS
     return add_constants(_spans(spark, sf_dir).select("dw_record_id"),
                          {"client_type": p.client_type, "cycle_start": p.cycle_start,
@@ -272,6 +304,7 @@ def eligibility_with_run_constants(spark, sf_dir):
 
 
 def filtered_claim_lines(spark, sf_dir):
+    """Lines of one employer group with a procedure-code prefix and a provider name."""
     return filter_rows(_medical(spark, sf_dir), equals={"ins_emp_group_id": "G0001"},
                        prefixes={"svc_procedure_code": "27"},
                        non_empty_cols=["prv_first_name"]).select(
@@ -279,16 +312,19 @@ def filtered_claim_lines(spark, sf_dir):
 
 
 def normalised_dependent_class(spark, sf_dir):
+    """Relationship class 'Dependent' wherever it reads dependent in any case."""
     return replace_value(_spans(spark, sf_dir).select("dw_record_id", "mbr_relationship_class"),
                          "mbr_relationship_class", "dependent", "Dependent")
 
 
 def nullable_member_keys(spark, sf_dir):
+    """Record and member keys declared nullable."""
     return relax_nullability(_spans(spark, sf_dir).select("dw_record_id", "dw_member_id"),
                              ["dw_record_id", "dw_member_id"])
 
 
 def lines_partitioned_by_member(spark, sf_dir, partitions: int = 64):
+    """Medical and pharmacy lines hash-partitioned alike by member, with their partition."""
     def tagged(df, source):
         return repartition_by_key(df.select("dw_record_id", "dw_member_id"), "dw_member_id",
                                   partitions).select(
@@ -299,6 +335,7 @@ def lines_partitioned_by_member(spark, sf_dir, partitions: int = 64):
 
 
 def cleaned_names(spark, sf_dir):
+    """Names without quotes and brackets, trimmed, and a combined member key."""
     return _spans(spark, sf_dir).select(
         "dw_record_id", clean_name(F.col("mbr_first_name")).alias("first_name_clean"),
         clean_name(F.col("mbr_last_name")).alias("last_name_clean"),
@@ -308,6 +345,7 @@ def cleaned_names(spark, sf_dir):
 # --- Dates ----------------------------------------------------------------
 
 def birth_date_millis(spark, sf_dir):
+    """Birth dates as epoch milliseconds and back as text, time-zone independent."""
     millis = D.to_epoch_millis(F.col("mbr_dob"))
     return _spans(spark, sf_dir).select(
         "dw_record_id", "mbr_dob", millis.alias("dob_millis"),
@@ -315,12 +353,14 @@ def birth_date_millis(spark, sf_dir):
 
 
 def lookback_starts(spark, sf_dir):
+    """Coverage start dates moved back one year."""
     return _spans(spark, sf_dir).select(
         "dw_record_id", "ins_med_eff_date",
         D.years_before(F.col("ins_med_eff_date"), 1).alias("lookback_start"))
 
 
 def member_ages(spark, sf_dir):
+    """Age in completed years at the cycle end."""
     return _spans(spark, sf_dir).select(
         "dw_record_id", "mbr_dob", D.age_at(F.col("mbr_dob"), DEFAULT_PARAMS.eoc).alias("age"))
 
@@ -328,17 +368,20 @@ def member_ages(spark, sf_dir):
 # --- Raw feed records -----------------------------------------------------
 
 def record_tokens(spark, sf_dir):
+    """Raw records exploded into positioned fields, trailing empty fields dropped."""
     return _records(spark, sf_dir).select(
         "record_id", F.posexplode(split_tokens(F.col("value"))).alias("pos", "token")
     ).select("record_id", (F.col("pos") + 1).cast("int").alias("position"), "token")
 
 
 def typed_medical_records(spark, sf_dir):
+    """Accepted raw medical records typed by the medical layout."""
     layouts = layouts_from_tables(spark, sf_dir)
     return accepted_feed(_records(spark, sf_dir), "medical", layouts["medical"])
 
 
 def format_check_by_feed(spark, sf_dir):
+    """Records and invalid records per feed."""
     layouts = layouts_from_tables(spark, sf_dir)
     checked = check_mixed_records(_records(spark, sf_dir), layouts)
     st = F.col(STATUS)
@@ -364,12 +407,14 @@ def trapped_rejects(spark, sf_dir):
 
 
 def lenient_eligibility_records(spark, sf_dir):
+    """Raw eligibility records typed leniently: invalid fields become NULL."""
     layouts = layouts_from_tables(spark, sf_dir)
     return lenient_records(feed_records(_records(spark, sf_dir), "eligibility"),
                            layouts["eligibility"], ["record_id"])
 
 
 def zero_default_pharmacy_records(spark, sf_dir):
+    """Raw pharmacy records typed with no format check, empty numbers as zero."""
     layouts = layouts_from_tables(spark, sf_dir)
     return zero_default_records(feed_records(_records(spark, sf_dir), "pharmacy"),
                                 layouts["pharmacy"], ["record_id"])
@@ -378,6 +423,7 @@ def zero_default_pharmacy_records(spark, sf_dir):
 # --- Sinks ----------------------------------------------------------------
 
 def spans_csv_round_trip(spark, sf_dir):
+    """Spans written as headerless CSV and read back."""
     spans = _spans(spark, sf_dir)
     path = work_dir(spark, "sink_csv")
     sinks.write_csv(spans, path)
@@ -391,6 +437,7 @@ def spans_text_lines(spark, sf_dir):
 
 
 def spans_sequence_file(spark, sf_dir):
+    """Spans written as a sequence file of comma-joined lines and read back."""
     path = work_dir(spark, "sink_sequence")
     sinks.write_sequence_file(_spans(spark, sf_dir), path)
     return sinks.read_sequence_file(spark, path)
@@ -399,14 +446,17 @@ def spans_sequence_file(spark, sf_dir):
 # --- User functions and SQL -------------------------------------------------
 
 def paid_to_billed_ratio(spark, sf_dir):
+    """Paid-to-billed ratio of each medical line from a vectorized user function."""
     return paid_ratio(_medical(spark, sf_dir), 1.0)
 
 
 def paid_above_500_by_group_udaf(spark, sf_dir):
+    """Paid above 500 per employer group from a registered user aggregate in SQL."""
     return sum_above_by_group_sql(spark, _rx(spark, sf_dir))
 
 
 def plan_type_summary_sql(spark, sf_dir):
+    """Members, lines and paid per plan type, answered in SQL over a view."""
     _medical(spark, sf_dir).createOrReplaceTempView("medical_lines")
     return spark.sql("""
         SELECT ins_plan_type_code,
@@ -419,22 +469,26 @@ def plan_type_summary_sql(spark, sf_dir):
 
 
 def feed_control_fields(spark, sf_dir):
+    """Declared counts, cycle end and sender of each delivered file's control record."""
     return Q.parse_feed_controls(_t(spark, sf_dir, "feed_files"))
 
 
 # --- Approximate aggregates -------------------------------------------------
 
 def approx_members_by_group(spark, sf_dir):
+    """Approximate distinct members with claims per employer group."""
     return A.approx_distinct_members(_medical(spark, sf_dir))
 
 
 def approx_paid_quantiles_by_plan(spark, sf_dir):
+    """Approximate paid percentiles per plan type."""
     return A.approx_paid_quantiles(_medical(spark, sf_dir))
 
 
 # --- Jobs -------------------------------------------------------------------
 
 def run_eligibility_job(spark, sf_dir):
+    """Runs the eligibility job over the raw records; returns the cleansed spans."""
     layouts = layouts_from_tables(spark, sf_dir)
     out = jobs.eligibility_job(_records(spark, sf_dir), layouts["eligibility"],
                                work_dir(spark, "eligibility_job"))
@@ -442,6 +496,7 @@ def run_eligibility_job(spark, sf_dir):
 
 
 def run_eligibility_variant_job(spark, sf_dir):
+    """Runs the overwriting eligibility job; returns the cleansed spans."""
     layouts = layouts_from_tables(spark, sf_dir)
     out = jobs.eligibility_variant_job(_records(spark, sf_dir), layouts["eligibility"],
                                        work_dir(spark, "eligibility_variant_job"))
@@ -449,6 +504,7 @@ def run_eligibility_variant_job(spark, sf_dir):
 
 
 def run_medical_job(spark, sf_dir):
+    """Runs the medical job over the raw records; returns the enriched lines."""
     layouts = layouts_from_tables(spark, sf_dir)
     out = jobs.medical_job(_records(spark, sf_dir), layouts, _diag(spark, sf_dir),
                            _proc(spark, sf_dir), work_dir(spark, "medical_job"))
@@ -456,30 +512,35 @@ def run_medical_job(spark, sf_dir):
 
 
 def run_pharmacy_job(spark, sf_dir):
+    """Runs the pharmacy job over the raw records; returns the cleansed fills."""
     layouts = layouts_from_tables(spark, sf_dir)
     out = jobs.pharmacy_job(_records(spark, sf_dir), layouts, work_dir(spark, "pharmacy_job"))
     return out.result
 
 
 def run_member_timeline_job(spark, sf_dir):
+    """Writes the member timeline and returns it."""
     out = jobs.member_timeline_job(_spans(spark, sf_dir), _medical(spark, sf_dir),
                                    _rx(spark, sf_dir), work_dir(spark, "member_timeline"))
     return out.result
 
 
 def run_master_tables_job(spark, sf_dir):
+    """Validates the masters, writes their tables and returns the row counts."""
     out = jobs.master_tables_job(_diag(spark, sf_dir), _proc(spark, sf_dir),
                                  work_dir(spark, "master_tables"))
     return out.result
 
 
 def run_incremental_feed_load(spark, sf_dir):
+    """Loads all delivered files once each, oldest first; returns the load log."""
     layouts = layouts_from_tables(spark, sf_dir)
     return incremental_feed_load(_t(spark, sf_dir, "feed_files"), _records(spark, sf_dir),
                                  layouts, work_dir(spark, "incremental_load"))
 
 
 def run_member_dimension_upsert(spark, sf_dir):
+    """Merges accepted eligibility records into the member dimension."""
     layouts = layouts_from_tables(spark, sf_dir)
     incoming = accepted_feed(_records(spark, sf_dir), "eligibility", layouts["eligibility"])
     return jobs.upsert_member_dimension(work_dir(spark, "member_dimension"), incoming,
@@ -489,48 +550,59 @@ def run_member_dimension_upsert(spark, sf_dir):
 # --- Reports ------------------------------------------------------------------
 
 def supergroup_paid(spark, sf_dir):
+    """Lines, members and paid per primary-diagnosis super-group of enrolled members."""
     return Q.supergroup_paid_report(_medical(spark, sf_dir), _spans(spark, sf_dir),
                                     _diag(spark, sf_dir))
 
 
 def control_reconciliation(spark, sf_dir):
+    """Declared against received record counts per delivered file."""
     return Q.feed_control_reconcile(_t(spark, sf_dir, "feed_files"), _records(spark, sf_dir))
 
 
 def pmpm_by_month(spark, sf_dir):
+    """Enrolled members, paid and paid per member for each cycle month."""
     return Q.paid_per_member_month(_spans(spark, sf_dir), _medical(spark, sf_dir))
 
 
 def lag_triangle(spark, sf_dir):
+    """Paid by service month and payment lag, with cumulative paid."""
     return Q.claim_lag_triangle(_medical(spark, sf_dir))
 
 
 def uncovered_claim_lines(spark, sf_dir):
+    """Medical lines not covered by an eligibility span on the service date."""
     return Q.claims_outside_coverage(_medical(spark, sf_dir), _spans(spark, sf_dir))
 
 
 def repeated_claim_lines(spark, sf_dir):
+    """Medical lines delivered more than once, with their copies."""
     return Q.duplicate_claim_lines(_medical(spark, sf_dir))
 
 
 def top_paid_providers(spark, sf_dir):
+    """The ten providers with the highest medical paid."""
     return Q.top_providers_by_paid(_medical(spark, sf_dir))
 
 
 def top_group_diagnoses(spark, sf_dir):
+    """Each employer group's three most frequent primary diagnoses."""
     return Q.top_diagnoses_per_group(_medical(spark, sf_dir))
 
 
 def member_costs(spark, sf_dir):
+    """Medical and pharmacy lines and paid per eligible member."""
     return Q.member_cost_summary(_spans(spark, sf_dir), _medical(spark, sf_dir),
                                  _rx(spark, sf_dir))
 
 
 def procedure_category_totals(spark, sf_dir):
+    """Lines, members and paid per surgical procedure category."""
     return Q.procedure_category_summary(_medical(spark, sf_dir))
 
 
 def drug_supply_totals(spark, sf_dir):
+    """Fills, members, days of supply and paid per drug code."""
     return Q.rx_days_supply_by_drug(_rx(spark, sf_dir))
 
 

@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+# The CSV reader maps both an unquoted empty field and "" to its nullValue;
+# a character data never holds keeps '' apart from NULL.
+NULL_SENTINEL = "\u0000"
+
 # Diagnosis master columns, in file order.
 DIAGNOSIS_MASTER_COLUMNS = (
     "seq", "diagnosis_code", "description", "super_grouper_id", "super_grouper_desc",
@@ -40,6 +44,8 @@ def scan_master(spark: SparkSession, path: str | list[str], columns=DIAGNOSIS_MA
             .option("escape", '"')
             .option("comment", "#")
             .option("header", "false")
+            .option("nullValue", NULL_SENTINEL)
+            .option("emptyValue", "")
             .option("mode", "PERMISSIVE")
             .option("multiLine", str(multiline).lower())
             .option("ignoreLeadingWhiteSpace", "false")
