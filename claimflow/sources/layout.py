@@ -97,6 +97,19 @@ def read_layout_table(spark: SparkSession, path: str) -> DataFrame:
                        F.lower(F.trim(F.col("type"))).alias("type")))
 
 
+# Job settings files: key;value lines, '#' lines are comments.
+KEY_VALUE_SCHEMA = StructType([StructField("key", StringType()), StructField("value", StringType())])
+
+
+def read_key_values(spark: SparkSession, path: str) -> DataFrame:
+    """A ';'-separated key/value settings file as (key, value) rows, both
+    trimmed; comment lines and lines without a key are dropped."""
+    raw = (spark.read.option("sep", ";").option("comment", "#").option("quote", '"')
+           .schema(KEY_VALUE_SCHEMA).csv(path))
+    return (raw.select(F.trim("key").alias("key"), F.trim("value").alias("value"))
+               .where(F.col("key").isNotNull() & (F.col("key") != F.lit(""))))
+
+
 def read_layout(spark: SparkSession, path: str) -> Layout:
     """The layout a file declares, in position order.
 
@@ -191,10 +204,20 @@ def check_mixed_records(records: DataFrame, layouts: dict[str, Layout], feed_col
     return split.withColumn(ERRORS, errors).withColumn(STATUS, status)
 
 
-def typed_columns(layout: Layout, lenient: bool = False) -> list[Column]:
+def typed_columns(layout: Layout, lenient: bool = False,
+                  empty_text_as_null: bool = False) -> list[Column]:
+    """Typed layout columns from the split fields.
+
+    Empty text is '' unless ``empty_text_as_null``, which some feeds expect.
+    """
     fields = F.col(FIELDS)
-    return [typed_field(F.get(fields, i), t, strip_quotes=True, lenient=lenient).alias(n)
-            for i, (n, t) in enumerate(layout.columns)]
+    cols = []
+    for i, (n, t) in enumerate(layout.columns):
+        c = typed_field(F.get(fields, i), t, strip_quotes=True, lenient=lenient)
+        if empty_text_as_null and t == "string":
+            c = F.nullif(c, F.lit(""))
+        cols.append(c.alias(n))
+    return cols
 
 
 def accepted_records(checked: DataFrame, layout: Layout, keep: list[str]) -> DataFrame:
@@ -227,11 +250,15 @@ def rejected_fields(checked: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def lenient_records(records: DataFrame, layout: Layout, keep: list[str],
-                    value_col: str = "value") -> DataFrame:
-    """Every non-blank record typed; an invalid or missing field becomes NULL."""
+                    value_col: str = "value", empty_text_as_null: bool = False) -> DataFrame:
+    """Every non-blank record typed; an invalid or missing field becomes NULL.
+
+    With ``empty_text_as_null`` empty text fields are NULL too.
+    """
     split = (records.where(~is_blank_record(F.col(value_col)))
                     .withColumn(FIELDS, split_fields(F.col(value_col))))
-    return split.select(*keep, *typed_columns(layout, lenient=True))
+    return split.select(*keep, *typed_columns(layout, lenient=True,
+                                              empty_text_as_null=empty_text_as_null))
 
 
 def zero_default_records(records: DataFrame, layout: Layout, keep: list[str],
@@ -268,7 +295,7 @@ def fail_on_invalid(checked: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "Layout", "read_layout", "read_layout_table", "check_records", "type_records",
+    "Layout", "read_layout", "read_key_values", "read_layout_table", "check_records", "type_records",
     "accepted_records", "rejected_fields", "check_mixed_records", "lenient_records", "zero_default_records",
     "fail_on_invalid", "field_errors",
 ]

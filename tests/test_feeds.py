@@ -153,3 +153,36 @@ def test_lenient_short_record(spark):
     layout = Layout((("a", "string"), ("n", "int"), ("d", "date")))
     df = spark.createDataFrame([(1, 'a"b^%~x')], "record_id long, value string")
     assert tuple(lenient_records(df, layout, ["record_id"]).first()) == (1, "ab", None, None)
+
+
+def test_key_values_are_trimmed_and_comments_dropped(spark, tmp_path):
+    path = tmp_path / "job.cfg"
+    # Made-up settings file.
+    path.write_text("# settings\n inputLayoutFile ; /layouts/elig.csv \n#trapDirectory;/x\n"
+                    "eoc;2014-09-30\n\n", encoding="utf-8")
+    from claimflow.sources.layout import read_key_values
+    got = {r.key: r.value for r in read_key_values(spark, str(path)).collect()}
+    assert got == {"inputLayoutFile": "/layouts/elig.csv", "eoc": "2014-09-30"}
+
+
+def test_layout_file_round_trip(spark, sf_small, tmp_path):
+    from claimflow.sources.layout import read_layout
+    schema = read_table(spark, sf_small, "medical_lines").schema
+    lines = ["# medical layout", "# position;name;display;stored;type;format;parent"]
+    for i, f in enumerate(schema.fields, start=1):
+        t = {"string": "String", "int": "INT", "float": "Float", "date": "DATE"}.get(
+            f.dataType.simpleString(), f.dataType.simpleString())
+        lines.append(f'{i};  "{f.name}" ;{f.name};{f.name};{t};;')
+        if i == 10:
+            lines.append("# a comment between entries")
+    path = tmp_path / "layout.csv"
+    path.write_text("\n".join(lines) + "\n", encoding="utf-8")
+    layout = read_layout(spark, str(path))
+    assert layout == Layout.from_schema(schema)
+
+
+def test_empty_text_as_null_option(spark):
+    layout = Layout((("a", "string"), ("b", "string")))
+    df = spark.createDataFrame([(1, "^%~x")], "record_id long, value string")
+    got = lenient_records(df, layout, ["record_id"], empty_text_as_null=True).first()
+    assert tuple(got) == (1, None, "x")
