@@ -79,6 +79,40 @@ def paid_per_member_month(spans: DataFrame, lines: DataFrame,
                       F.when(members > 0, total / members).alias("pmpm"))
 
 
+def paid_per_member_month_by_group(spans: DataFrame, lines: DataFrame,
+                                   params: RunParams = DEFAULT_PARAMS,
+                                   group: str = "ins_emp_group_id") -> DataFrame:
+    """Enrolled members, paid and paid per member per month for each employer
+    group and cycle month.
+
+    A member counts in a group's month when a span of that group covers the
+    month; paid is the group's medical lines serviced in the month. One row per
+    (group, month) with members or paid; NULL groups are their own group.
+    """
+    first = F.lit(params.cycle_start.replace(day=1))
+    last = F.lit(params.eoc.replace(day=1))
+    eff, term = F.col("ins_med_eff_date"), F.col("ins_med_term_date")
+    lo = F.greatest(month_start(eff), first)
+    hi = F.least(month_start(term), last)
+    enrolled = (spans.where(eff.isNotNull() & term.isNotNull() & (lo <= hi))
+                     .select(F.col(group).alias("_g"), "dw_member_id",
+                             F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH")))
+                              .alias("_m"))
+                     .groupBy("_g", "_m").agg(F.count_distinct("dw_member_id").alias("members")))
+    svc = month_start(F.col("svc_service_frm_date"))
+    paid = (lines.where(F.col("svc_service_frm_date").isNotNull() & (svc >= first) & (svc <= last))
+                 .groupBy(F.col(group).alias("_g2"), svc.alias("_m2"))
+                 .agg(paid_total().alias("paid")))
+    joined = enrolled.join(paid, enrolled["_g"].eqNullSafe(paid["_g2"])
+                           & (enrolled["_m"] == paid["_m2"]), "full")
+    members = F.coalesce(F.col("members"), F.lit(0)).cast("long")
+    total = F.coalesce(F.col("paid"), F.lit(0.0))
+    return joined.select(F.coalesce("_g", "_g2").alias(group),
+                         F.coalesce("_m", "_m2").alias("month"),
+                         members.alias("members"), total.alias("paid"),
+                         F.when(members > 0, total / members).alias("pmpm"))
+
+
 def claim_lag_triangle(lines: DataFrame) -> DataFrame:
     """Paid by service month and months of payment lag, with cumulative paid."""
     svc, paid_on = F.col("svc_service_frm_date"), F.col("rev_paid_date")

@@ -565,6 +565,11 @@ def pmpm_by_month(spark, sf_dir):
     return Q.paid_per_member_month(_spans(spark, sf_dir), _medical(spark, sf_dir))
 
 
+def pmpm_by_group_month(spark, sf_dir):
+    """Enrolled members, paid and paid per member per employer group and cycle month."""
+    return Q.paid_per_member_month_by_group(_spans(spark, sf_dir), _medical(spark, sf_dir))
+
+
 def lag_triangle(spark, sf_dir):
     """Paid by service month and payment lag, with cumulative paid."""
     return Q.claim_lag_triangle(_medical(spark, sf_dir))
