@@ -78,8 +78,9 @@ def load_feeds(records: DataFrame, layouts: dict[str, Layout], out_dir: str,
 
     Records are split and checked once; the checked rows are persisted for
     the per-feed writes (an executor loss recomputes only lost blocks).
-    ``partition_by`` with dynamic partition overwrite makes a re-run of the
-    same files replace, never duplicate, their rows.
+    With ``partition_by`` the writes overwrite only the partitions they
+    produce (dynamic partition overwrite), so a re-run of the same files
+    replaces, never duplicates, their rows.
     """
     keep = keep or ["record_id", "file_name"]
     checked = check_mixed_records(records, layouts).persist()
@@ -90,7 +91,8 @@ def load_feeds(records: DataFrame, layouts: dict[str, Layout], out_dir: str,
             typed = accepted_records(checked.where(F.col("feed") == F.lit(feed)), layout, keep)
             writer = typed.write.mode(mode)
             if partition_by:
-                writer = writer.partitionBy(*partition_by)
+                writer = writer.option("partitionOverwriteMode", "dynamic") \
+                               .partitionBy(*partition_by)
             writer.parquet(path)
             tables[feed] = path
         trap_path = f"{out_dir.rstrip('/')}/trap"
@@ -98,7 +100,8 @@ def load_feeds(records: DataFrame, layouts: dict[str, Layout], out_dir: str,
                                                key=lambda c: (RECORD_KEYS + keep).index(c)))
         writer = trap.write.mode(mode)
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
+            writer = writer.option("partitionOverwriteMode", "dynamic") \
+                           .partitionBy(*partition_by)
         writer.parquet(trap_path)
     finally:
         checked.unpersist()

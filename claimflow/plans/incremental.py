@@ -46,8 +46,6 @@ def pending_batches(files: DataFrame, done: DataFrame | None, batch_files: int)
 
 def load_batch(records: DataFrame, files: DataFrame, names: list[str],
                layouts: dict[str, Layout], state_dir: str) -> None:
-    spark = records.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     batch = records.where(F.col("file_name").isin(names))
     load_feeds(batch, layouts, state_dir, keep=["record_id", "file_name"],
                partition_by=["file_name"], mode="overwrite")

@@ -9,16 +9,19 @@ from claimflow.functions.strings import RECORD_DELIMITER
 
 
 def scan_records(spark: SparkSession, path: str | list[str],
-                 delimiter: str = RECORD_DELIMITER) -> DataFrame:
+                 delimiter: str = RECORD_DELIMITER, schema: str | None = None) -> DataFrame:
     """Records of delivered feed files, one row per record.
 
     The text source splits on ``delimiter`` itself, so records may hold line
     feeds, carriage returns and the field separator, and large files split
     across tasks without breaking a record. Nothing after the final delimiter
     means no empty trailing record. Columns: ``file_name`` (the file's base
-    name), ``value``, plus any partition columns of the folder layout.
+    name), ``value``, plus any partition columns of the folder layout, typed
+    by ``schema`` when given (e.g. ``"value string, delivery string"``).
     """
     reader = spark.read.option("lineSep", delimiter)
+    if schema:
+        reader = reader.schema(schema)
     df = reader.text(path)
     return df.select(F.col("_metadata.file_name").alias("file_name"), "*")
 
