@@ -3,7 +3,9 @@
 Grouping lookups are left joins against a deduplicated master dimension,
 broadcast after a size check, so claim lines never shuffle for them and a
 skewed diagnosis or procedure code costs nothing extra. Row counts never
-change: dimension keys are unique.
+change: dimension keys are unique. The slots' build sides differ only in
+column names, so adaptive execution builds and ships the lookup once and
+reuses it for every slot.
 """
 
 from __future__ import annotations
@@ -85,21 +87,18 @@ def enrich_diagnoses(lines: DataFrame, diag_master: DataFrame, slots: int = DIAG
 
     Slot 1's four columns replace the delivered ones in place (or are added);
     the others follow in slot order. A miss gives 'Ungroupable'; with
-    ``fill_blank`` an empty attribute on a hit does too. Every slot joins the
-    same broadcast lookup, so the lookup is built and shipped once.
+    ``fill_blank`` an empty attribute on a hit does too.
     """
     dim = lookup if lookup is not None else diagnosis_lookup(diag_master)
-    dim = dim.select("diagnosis_code", *[src for _, src in DIAG_ATTRS])
     small = is_small(dim)
     out = lines
     new_cols: dict[str, Column] = {}
     for i in range(1, slots + 1):
         p = f"_d{i}_"
-        side = maybe_broadcast(dim.alias(p), small)
-        joined = out.join(side, out[f"svc_diag_{i}_code"] == F.col(f"{p}.diagnosis_code"), "left")
-        out = joined.select(*[out[f"`{c}`"] for c in out.columns],
-                            F.col(f"{p}.diagnosis_code").alias(p + "code"),
-                            *[F.col(f"{p}.{src}").alias(p + src) for _, src in DIAG_ATTRS])
+        side = dim.select(F.col("diagnosis_code").alias(p + "code"),
+                          *[F.col(src).alias(p + src) for _, src in DIAG_ATTRS])
+        side = maybe_broadcast(side, small)
+        out = out.join(side, out[f"svc_diag_{i}_code"] == side[p + "code"], "left")
         matched = F.col(p + "code").isNotNull()
         for name, src in DIAG_ATTRS:
             new_cols[f"diag{i}_{name}"] = _slot_value(matched, F.col(p + src), fill_blank)
@@ -125,23 +124,24 @@ def enrich_procedures(lines: DataFrame, proc_master: DataFrame,
 
     Slot 1 is looked up by the line's code and type and fills the delivered
     grouping columns in place; slots 2-7 use a fixed type each and are
-    appended as ``proc{j}_*``. A miss gives 'Ungroupable'. The fixed type is
-    put on the line side, so all slots join one broadcast lookup.
+    appended as ``proc{j}_*``. A miss gives 'Ungroupable'.
     """
     dim = lookup if lookup is not None else procedure_lookup(proc_master)
-    dim = dim.select("code", "code_type", *PROC_MASTER_ATTRS)
     small = is_small(dim)
     out = lines
     new_cols: dict[str, Column] = {}
     for j, (code_col, code_type) in enumerate(PROCEDURE_SLOTS, start=1):
         p = f"_p{j}_"
-        side = maybe_broadcast(dim.alias(p), small)
-        line_type = out[PROCEDURE_TYPE_COLUMN] if code_type is None else F.lit(code_type)
-        cond = (out[code_col] == F.col(f"{p}.code")) & (line_type == F.col(f"{p}.code_type"))
-        joined = out.join(side, cond, "left")
-        out = joined.select(*[out[f"`{c}`"] for c in out.columns],
-                            F.col(f"{p}.code").alias(p + "code"),
-                            *[F.col(f"{p}.{a}").alias(p + a) for a in PROC_MASTER_ATTRS])
+        side = dim
+        if code_type is not None:
+            side = side.where(F.col("code_type") == F.lit(code_type))
+        side = side.select(F.col("code").alias(p + "code"), F.col("code_type").alias(p + "type"),
+                           *[F.col(a).alias(p + a) for a in PROC_MASTER_ATTRS])
+        side = maybe_broadcast(side, small)
+        cond = out[code_col] == side[p + "code"]
+        if code_type is None:
+            cond = cond & (out[PROCEDURE_TYPE_COLUMN] == side[p + "type"])
+        out = out.join(side, cond, "left")
         matched = F.col(p + "code").isNotNull()
         names = PROC1_COLUMNS if j == 1 else tuple(f"proc{j}_{a}" for a in PROC_ATTRS)
         for name, src in zip(names, PROC_MASTER_ATTRS):
