@@ -113,6 +113,60 @@ def paid_per_member_month_by_group(spans: DataFrame, lines: DataFrame,
                          F.when(members > 0, total / members).alias("pmpm"))
 
 
+def covered_member_months(spans: DataFrame, params: RunParams = DEFAULT_PARAMS) -> DataFrame:
+    """Distinct (member, month) pairs of the cycle covered by some span.
+
+    A member has at most one row per cycle month, so no member, however many
+    spans it has, grows beyond 60 rows here.
+    """
+    first = F.lit(params.cycle_start.replace(day=1))
+    last = F.lit(params.eoc.replace(day=1))
+    eff, term = F.col("ins_med_eff_date"), F.col("ins_med_term_date")
+    lo = F.greatest(month_start(eff), first)
+    hi = F.least(month_start(term), last)
+    return (spans.where(eff.isNotNull() & term.isNotNull() & (lo <= hi))
+                 .select("dw_member_id",
+                         F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+                 .distinct())
+
+
+def eligibility_gaps(spans: DataFrame, params: RunParams = DEFAULT_PARAMS) -> DataFrame:
+    """Continuity of enrollment per member over the cycle.
+
+    Per member with coverage in the cycle: first and last covered month,
+    covered months, uncovered months between them, and the number of gaps
+    (covered spells minus one). A spell starts at a covered month whose
+    previous month is not covered, found with an anti join, not a window.
+    """
+    months = covered_member_months(spans, params)
+    prev = months.select("dw_member_id", F.add_months("month", 1).alias("month"))
+    starts = (months.join(prev, ["dw_member_id", "month"], "left_anti")
+                    .groupBy("dw_member_id").agg(F.count(F.lit(1)).alias("_spells")))
+    summary = months.groupBy("dw_member_id").agg(
+        F.min("month").alias("first_month"), F.max("month").alias("last_month"),
+        F.count(F.lit(1)).alias("covered_months"))
+    span = (F.months_between("last_month", "first_month").cast("long") + 1)
+    return (summary.join(starts, "dw_member_id")
+                   .select("dw_member_id", "first_month", "last_month", "covered_months",
+                           (span - F.col("covered_months")).alias("gap_months"),
+                           (F.col("_spells") - 1).alias("gaps")))
+
+
+def unknown_member_claims(lines: DataFrame, fills: DataFrame, spans: DataFrame,
+                          group: str = "ins_emp_group_id") -> DataFrame:
+    """Claims of members absent from eligibility, per source and employer group:
+    lines, distinct members and paid. Found with anti joins on the member key."""
+    def per(df: DataFrame, source: str) -> DataFrame:
+        unknown = df.select(group, "dw_member_id", "rev_paid_amt").join(
+            spans.select("dw_member_id"), "dw_member_id", "left_anti")
+        return (unknown.groupBy(group)
+                       .agg(F.count(F.lit(1)).alias("lines"),
+                            F.count_distinct("dw_member_id").alias("members"),
+                            paid_total().alias("paid"))
+                       .select(F.lit(source).alias("source"), group, "lines", "members", "paid"))
+    return per(lines, "medical").unionByName(per(fills, "pharmacy"))
+
+
 def claim_lag_triangle(lines: DataFrame) -> DataFrame:
     """Paid by service month and months of payment lag, with cumulative paid."""
     svc, paid_on = F.col("svc_service_frm_date"), F.col("rev_paid_date")

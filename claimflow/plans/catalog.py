@@ -570,6 +570,17 @@ def pmpm_by_group_month(spark, sf_dir):
     return Q.paid_per_member_month_by_group(_spans(spark, sf_dir), _medical(spark, sf_dir))
 
 
+def enrollment_gaps(spark, sf_dir):
+    """First and last covered month, covered and uncovered months, and gaps per member."""
+    return Q.eligibility_gaps(_spans(spark, sf_dir))
+
+
+def unknown_member_claim_totals(spark, sf_dir):
+    """Lines, members and paid of claims whose member is not in eligibility."""
+    return Q.unknown_member_claims(_medical(spark, sf_dir), _rx(spark, sf_dir),
+                                   _spans(spark, sf_dir))
+
+
 def lag_triangle(spark, sf_dir):
     """Paid by service month and payment lag, with cumulative paid."""
     return Q.claim_lag_triangle(_medical(spark, sf_dir))
