@@ -204,13 +204,20 @@ def claims_outside_coverage(lines: DataFrame, spans: DataFrame) -> DataFrame:
     return undated.unionByName(reasoned)
 
 
-def duplicate_claim_lines(lines: DataFrame) -> DataFrame:
+def duplicate_claim_lines(lines: DataFrame, key: str = "dw_record_id") -> DataFrame:
     """Rows delivered more than once as identical rows, with their copies.
 
-    Grouping on every column treats NULL as equal to NULL.
+    Identical rows share their record id, so only rows whose id occurs more
+    than once can be copies: those ids are found with a one-column aggregate
+    first, and only their rows are grouped on every column (NULL equal to
+    NULL). Re-sent lines are a small share of a feed, so the wide shuffle
+    stays small.
     """
+    repeated = (lines.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+                     .where(F.col("_n") >= 2).select(key))
+    candidates = lines.join(repeated, key, "left_semi")
     cols = [F.col(f"`{c}`") for c in lines.columns]
-    counted = lines.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    counted = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     return (counted.where(F.col("copies") >= 2)
                    .select("dw_record_id", "rev_claim_id", "rev_claim_line_id", "copies"))
 
