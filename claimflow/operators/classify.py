@@ -102,10 +102,13 @@ def classify_procedure(lines: DataFrame, code_table: DataFrame | None = None,
                        code_col: str = "svc_procedure_code",
                        out_col: str = "selected_procedure_type") -> DataFrame:
     """``out_col`` = the category whose set holds (type, code) exactly, else ''."""
-    table = code_table if code_table is not None else category_code_table(lines.sparkSession)
+    # The built-in code sets have a few hundred rows; a caller's table is
+    # counted before it is broadcast.
+    builtin = code_table is None
+    table = category_code_table(lines.sparkSession) if builtin else code_table
     side = table.select(F.col("code_type").alias("_cat_type"), F.col("code").alias("_cat_code"),
                         F.col("category").alias("_cat"))
-    side = maybe_broadcast(side, is_small(side))
+    side = maybe_broadcast(side, builtin or is_small(side))
     joined = lines.join(side, (lines[type_col] == side["_cat_type"])
                         & (lines[code_col] == side["_cat_code"]), "left")
     return joined.select(*[F.col(f"`{c}`") for c in lines.columns],

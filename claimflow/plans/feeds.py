@@ -54,7 +54,10 @@ def trap_all(records: DataFrame, layouts: dict[str, Layout],
 def status_counts(records: DataFrame, layouts: dict[str, Layout],
                   by: list[str]) -> DataFrame:
     """Records, accepted, rejected and skipped per ``by`` group, in one pass."""
-    checked = check_mixed_records(records, layouts)
+    return _outcome_counts(check_mixed_records(records, layouts), by)
+
+
+def _outcome_counts(checked: DataFrame, by: list[str]) -> DataFrame:
     st = F.col(STATUS)
     return checked.groupBy(*by).agg(
         F.count(F.lit(1)).alias("records"),
@@ -69,21 +72,25 @@ class LoadResult:
 
     tables: dict[str, str]
     trap: str
+    counts: list | None = None
 
 
 def load_feeds(records: DataFrame, layouts: dict[str, Layout], out_dir: str,
                keep: list[str] | None = None, partition_by: list[str] | None = None,
-               mode: str = "overwrite") -> LoadResult:
+               mode: str = "overwrite", counts_by: list[str] | None = None) -> LoadResult:
     """Type every feed's records into its own Parquet table and trap rejects.
 
     Records are split and checked once; the checked rows are persisted for
     the per-feed writes (an executor loss recomputes only lost blocks).
     With ``partition_by`` the writes overwrite only the partitions they
     produce (dynamic partition overwrite), so a re-run of the same files
-    replaces, never duplicates, their rows.
+    replaces, never duplicates, their rows. ``counts_by`` also returns the
+    outcome counts per group (records, accepted, rejected, skipped) from the
+    same checked rows; use it with few groups, such as a batch's files.
     """
     keep = keep or ["record_id", "file_name"]
     checked = check_mixed_records(records, layouts).persist()
+    counts = None
     try:
         tables = {}
         for feed, layout in layouts.items():
@@ -103,9 +110,11 @@ def load_feeds(records: DataFrame, layouts: dict[str, Layout], out_dir: str,
             writer = writer.option("partitionOverwriteMode", "dynamic") \
                            .partitionBy(*partition_by)
         writer.parquet(trap_path)
+        if counts_by:
+            counts = _outcome_counts(checked, counts_by).collect()
     finally:
         checked.unpersist()
-    return LoadResult(tables, trap_path)
+    return LoadResult(tables, trap_path, counts)
 
 
 @dataclass

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.plans.feeds import load_feeds, status_counts
+from claimflow.plans.feeds import load_feeds
 from claimflow.sources.layout import Layout
 
 LOG = "_load_log"
@@ -46,10 +46,12 @@ def pending_batches(files: DataFrame, done: DataFrame | None, batch_files: int)
 
 def load_batch(records: DataFrame, files: DataFrame, names: list[str],
                layouts: dict[str, Layout], state_dir: str) -> None:
+    spark = records.sparkSession
     batch = records.where(F.col("file_name").isin(names))
-    load_feeds(batch, layouts, state_dir, keep=["record_id", "file_name"],
-               partition_by=["file_name"], mode="overwrite")
-    counts = status_counts(batch, layouts, ["file_name"])
+    result = load_feeds(batch, layouts, state_dir, keep=["record_id", "file_name"],
+                        partition_by=["file_name"], mode="overwrite", counts_by=["file_name"])
+    counts = spark.createDataFrame(
+        result.counts, "file_name string, records long, accepted long, rejected long, skipped long")
     entry = (files.where(F.col("file_name").isin(names)).select("file_name", "feed")
                   .join(counts, "file_name", "left")
                   .select("file_name", "feed",
