@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.plans.feeds import load_feeds
+from claimflow.session import read_parquet_if_present
 from claimflow.sources.layout import Layout
 
 LOG = "_load_log"
@@ -24,12 +25,7 @@ def _log_path(state_dir: str) -> str:
 
 def loaded_files(spark: SparkSession, state_dir: str) -> DataFrame | None:
     """The load log, or None before the first batch."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(_log_path(state_dir))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    return spark.read.parquet(_log_path(state_dir))
+    return read_parquet_if_present(spark, _log_path(state_dir))
 
 
 def pending_batches(files: DataFrame, done: DataFrame | None, batch_files: int) -> list[list[str]]:

@@ -25,6 +25,7 @@ from claimflow.operators.reshape import LATEST_SPAN_ORDER, latest_per_key
 from claimflow.operators.timeline import member_timeline
 from claimflow.params import DEFAULT_PARAMS, RunParams
 from claimflow.plans.feeds import feed_records, stage_feed
+from claimflow.session import read_parquet_if_present
 from claimflow.sources.layout import Layout
 
 
@@ -235,18 +236,20 @@ def upsert_member_dimension(dim_root: str, incoming: DataFrame,
 
 
 def _versions(spark, root: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
+    """Committed versions under ``root``, from the files of ``v=N`` folders.
+
+    Only committed files are listed (a failed write leaves none), and listing
+    reads no data.
+    """
+    table = read_parquet_if_present(spark, root)
+    if table is None:
         return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and name[2:].isdigit() and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+    found = set()
+    for path in table.inputFiles():
+        for part in path.split("/"):
+            if part.startswith("v=") and part[2:].isdigit():
+                found.add(int(part[2:]))
+    return sorted(found)
 
 
 __all__ = [
