@@ -9,7 +9,8 @@ Texts may contain the control strings themselves. A backslash is put into every
 ``<|`` of a text, one more where backslashes already stand between the two
 characters, so no text can open or close a turn and the original is restored
 exactly. NULL roles and texts count as empty, turns with equal numbers are
-ordered by role and text, and repeated rows stay.
+ordered by role and text, turns without a number come last, and repeated rows
+stay.
 """
 
 from __future__ import annotations
@@ -157,7 +158,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     role = F.coalesce("role", F.lit(""))
     body = escape(F.coalesce("text", F.lit("")))
     head = F.concat(F.lit(START), _escape_role(role), F.lit("\n"))
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), role, "text")
     rendered = turns.select(
         "conv_id", (F.row_number().over(order) - 1).alias("at"), (role == ASSISTANT).alias("loss"),
         F.length(head).alias("head"), F.length(body).alias("length"),

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.llm import (chat, compression_classifier, html_text, mixing, quality_rules, url_filter,
-                           warc)
+from claimflow.llm import (chat, compression_classifier, decontaminate, html_text,
+                           jaccard_join, katz, mixing, quality_rules, url_filter, warc)
 from claimflow.llm.common import store
 from claimflow.session import read_table
 
@@ -97,3 +97,24 @@ def judged_page_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
     return url_filter.judge_urls(pages, url_filter.build_index(rules)).select("page_id", "judged.*")
+
+
+def benchmark_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that contain a benchmark text, with the text's id."""
+    docs, benchmark = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark")
+    return decontaminate.find_overlaps(docs, benchmark, [F.col("doc_id")]).select(
+        F.col("key0").alias("doc_id"), F.col("item").alias("item_id"), "item_words", "matched_words")
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log probability of every document under a model of six sevenths of them."""
+    held_out = F.coalesce(label_fold(F.col("doc_id"), 7) == 2, F.lit(False))
+    return katz.score_documents(read_table(spark, sf_dir, "documents"), ~held_out).select(
+        "doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+        "base_score", "score")
+
+
+def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share most of their four-word shingles."""
+    return jaccard_join.similar_documents(read_table(spark, sf_dir, "documents")).select(
+        "doc_id", "n_shingles", "component_id")
