@@ -7,10 +7,10 @@ every shared run of ``SPAN + STRIDE - 1`` words. Each meeting is then verified:
 the benchmark text is laid over the document where the seeds met, and some
 ``OVERLAP`` consecutive words must agree in at least ``AGREE`` of them.
 
-Everything is native Spark. The document's words stay in their row while its
-seeds are looked up, so no text is shuffled. Seeds of the benchmark are sent to
-the tasks in blocks of bounded size; a larger benchmark takes more passes over
-the documents.
+Everything is native Spark. Seeds travel without their text; only documents with
+a meeting are read again for the verification. Seeds of the benchmark are sent
+to the tasks in blocks of bounded size; a larger benchmark takes more passes
+over the documents.
 
 Words are compared in lower case. NULL and empty texts match nothing, nor do
 benchmark texts with fewer than ``SPAN`` words.
@@ -45,19 +45,17 @@ def seeds(w: Column, stride: int) -> Column:
 
 
 def benchmark_seeds(benchmark: DataFrame, item_id: str = "item_id", text: str = "text") -> DataFrame:
-    """One row per distinct seed of each benchmark text: seed, item, offset and
-    the item's words."""
-    items = benchmark.select(F.col(item_id).alias("item"), words(F.lower(text)).alias("item_words"))
-    return items.select("item", "item_words", F.posexplode(seeds(F.col("item_words"), 1)).alias(
-        "n", "seed")).select("seed", "item", F.floor(F.col("n") / len(MASKS)).cast("int").alias("offset"),
-                             "item_words").distinct()
+    """One row per distinct seed of each benchmark text: seed, item and offset."""
+    items = benchmark.select(F.col(item_id).alias("item"), words(F.lower(text)).alias("w"))
+    return items.select("item", F.posexplode(seeds(F.col("w"), 1)).alias("n", "seed")).select(
+        "seed", "item", F.floor(F.col("n") / len(MASKS)).cast("int").alias("offset")).distinct()
 
 
 def agreement(doc: Column, item: Column, shift: Column) -> Column:
     """Struct of the words that agree when ``item`` starts at word ``shift`` of
     ``doc``: in all, and at most within ``OVERLAP`` consecutive words."""
-    same = F.transform(item, lambda word, i: F.when(
-        F.coalesce(F.get(doc, F.when(shift + i >= 0, shift + i)) == word, F.lit(False)), 1).otherwise(0))
+    same = let(doc, lambda doc: F.transform(item, lambda word, i: F.when(
+        F.coalesce(F.get(doc, F.when(shift + i >= 0, shift + i)) == word, F.lit(False)), 1).otherwise(0)))
 
     def total(bits: Column) -> Column:
         return F.aggregate(bits, F.lit(0), lambda n, bit: n + bit)
@@ -68,39 +66,44 @@ def agreement(doc: Column, item: Column, shift: Column) -> Column:
                                 lambda at: total(F.slice(bits, at, OVERLAP)))).alias("densest")))
 
 
-def find_overlaps(docs: DataFrame, benchmark: DataFrame, keys: list[Column], text: str = "text",
+def find_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """Pairs of a document and a benchmark text that it contains.
 
-    ``keys`` identify a document. Returns them with item, item_words (how many
-    the item has) and matched_words (how many of them agree in the best place).
+    Returns doc_id, text_hash (which tells documents of equal id apart), item,
+    item_words (how many the item has) and matched_words (how many of them agree
+    in the best place).
     """
     found = store(benchmark_seeds(benchmark, item_id, item_text), "benchmark_seeds")
+    items = benchmark.select(F.col(item_id).alias("item"), words(F.lower(item_text)).alias("passage"))
     blocks = max(1, -(-found.count() // SEEDS_PER_BLOCK))
-    names = [f"key{i}" for i in range(len(keys))]
-    seeded = docs.select(*[k.alias(n) for k, n in zip(keys, names)],
-                         words(F.lower(text)).alias("doc_words")).select(
-        *names, "doc_words", F.posexplode(seeds(F.col("doc_words"), STRIDE)).alias("n", "seed"))
+    own = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"),
+                      F.col(text).alias("text"))
+    # The outer form keeps Spark from computing all seeds once more for a filter on texts
+    # without any; the join drops those.
+    seeded = own.select("doc_id", "text_hash", words(F.lower("text")).alias("w")).select(
+        "doc_id", "text_hash", F.posexplode_outer(seeds(F.col("w"), STRIDE)).alias("n", "seed"))
     at = F.floor(F.col("n") / len(MASKS)).cast("int") * STRIDE
-    hits = []
-    for block in range(blocks):
-        part = found.where(F.pmod(F.xxhash64("seed"), F.lit(blocks)) == block)
-        hits.append(seeded.join(F.broadcast(part), "seed").select(
-            *names, "item", F.size("item_words").alias("item_words"),
-            agreement(F.col("doc_words"), F.col("item_words"), at - F.col("offset")).alias("agree")))
-    return (reduce(DataFrame.unionByName, hits)
+    hits = [seeded.join(F.broadcast(found.where(F.pmod(F.xxhash64("seed"), F.lit(blocks)) == block)), "seed")
+            .select(F.struct("doc_id", "text_hash").alias("hit"), "item", (at - F.col("offset")).alias("shift"))
+            for block in range(blocks)]
+    places = store(reduce(DataFrame.unionByName, hits).distinct(), "benchmark_hits")
+    return (own.join(places, F.col("doc_id").eqNullSafe(F.col("hit.doc_id"))
+                     & (F.col("text_hash") == F.col("hit.text_hash")))
+            .join(items, "item")
+            .select("doc_id", "text_hash", "item", F.size("passage").alias("item_words"), agreement(
+                words(F.lower("text")), F.col("passage"), F.col("shift")).alias("agree"))
             .where(F.col("agree.densest") >= AGREE)
-            .groupBy(*names, "item").agg(F.max("item_words").alias("item_words"),
-                                         F.max("agree.words").alias("matched_words")))
+            .groupBy("doc_id", "text_hash", "item").agg(F.max("item_words").alias("item_words"),
+                                                        F.max("agree.words").alias("matched_words")))
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
                         text: str = "text") -> DataFrame:
     """The documents without any benchmark passage. Rows equal in id and text
     are judged alike."""
-    key = [F.col(doc_id), F.xxhash64(text)]
-    hits = find_overlaps(docs, benchmark, key, text).select("key0", "key1").distinct()
-    hits = store(hits, "contaminated").select(F.struct("key0", "key1").alias(
-        hit := fresh_name(docs, "contaminated")))
-    return docs.join(hits, docs[doc_id].eqNullSafe(F.col(hit)["key0"])
-                     & (F.xxhash64(docs[text]) == F.col(hit)["key1"]), "left_anti")
+    hits = find_overlaps(docs, benchmark, doc_id, text).select("doc_id", "text_hash").distinct()
+    hit = fresh_name(docs, "contaminated")
+    hits = store(hits.select(F.struct("doc_id", "text_hash").alias(hit)), "contaminated")
+    return docs.join(hits, docs[doc_id].eqNullSafe(F.col(hit)["doc_id"])
+                     & (F.xxhash64(docs[text]) == F.col(hit)["text_hash"]), "left_anti")

@@ -102,8 +102,8 @@ def judged_page_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents that contain a benchmark text, with the text's id."""
     docs, benchmark = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark")
-    return decontaminate.find_overlaps(docs, benchmark, [F.col("doc_id")]).select(
-        F.col("key0").alias("doc_id"), F.col("item").alias("item_id"), "item_words", "matched_words")
+    return decontaminate.find_overlaps(docs, benchmark).select(
+        "doc_id", F.col("item").alias("item_id"), "item_words", "matched_words")
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from claimflow.llm.common import store
 
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_000_000
 COUNTED = 6  # how many small totals are tallied: once, twice, ...
 BLOCK_SCHEMA = ("block long, doc_ids array<long>, texts binary, marked binary, lengths binary, "
                 "tokens binary, vocabulary binary")
