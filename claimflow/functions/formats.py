@@ -10,14 +10,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Delivered formats, one per layout type: integer text, decimal text with an
-# optional exponent, and a yyyy-MM-dd date optionally followed by hour and
-# minute, then optional seconds and milliseconds, each after at most one
-# non-digit. Anchored with \A and \z so a trailing newline does not pass.
+# Delivered formats, one per layout type, matched against the whole field (\A and
+# \z, so a trailing newline does not pass).
 INT_PATTERN = r"\A[-+]?[0-9]*\z"
 FLOAT_PATTERN = r"\A[-+]?[0-9]*\.?[0-9]+([eE][-+]?[0-9]+)?\z"
-DATE_PATTERN = (r"\A(\d{4})([-])(0[1-9]|1[0-2])([-])([12]\d|0[1-9]|3[01])"
-                r"(\D?([01]\d|2[0-3])\D?([0-5]\d)\D?([0-5]\d)?\D?(\d{3})?)?\z")
+
+
+def _next(digits: str) -> str:
+    """``digits`` after at most one character that is no digit."""
+    return f"[^0-9]?(?:{digits})"
+
+
+# A date, then optionally hour and minute, then optionally seconds and
+# milliseconds. Which days exist is left to the conversion.
+TIME_OF_DAY = (_next("[01][0-9]|2[0-3]") + _next("[0-5][0-9]")
+               + f"(?:{_next('[0-5][0-9]')})?(?:{_next('[0-9]{3}')})?")
+DATE_PATTERN = rf"\A[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(?:{TIME_OF_DAY})?\z"
 
 # Lenient number text for typing without a format check: surrounding white
 # space trimmed, then a sign and digits (ints) or digits with an optional

@@ -119,9 +119,13 @@ def procedure_lookup(proc_master: DataFrame) -> DataFrame:
 
 
 def enrich_procedures(lines: DataFrame, proc_master: DataFrame,
-                      lookup: DataFrame | None = None) -> DataFrame:
+                      lookup: DataFrame | None = None,
+                      slots: tuple[tuple[str, str | None], ...] = PROCEDURE_SLOTS) -> DataFrame:
     """Grouper and sub-grouper columns for the seven procedure slots.
 
+    ``slots`` gives each slot's code column and code type; a client coding in
+    ICD-10 passes that type for the procedure slots.
+
     Slot 1 is looked up by the line's code and type and fills the delivered
     grouping columns in place; slots 2-7 use a fixed type each and are
     appended as ``proc{j}_*``. A miss gives 'Ungroupable'.
@@ -130,7 +134,7 @@ def enrich_procedures(lines: DataFrame, proc_master: DataFrame,
     small = is_small(dim)
     out = lines
     new_cols: dict[str, Column] = {}
-    for j, (code_col, code_type) in enumerate(PROCEDURE_SLOTS, start=1):
+    for j, (code_col, code_type) in enumerate(slots, start=1):
         p = f"_p{j}_"
         side = dim
         if code_type is not None:

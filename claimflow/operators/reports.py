@@ -59,7 +59,7 @@ def paid_per_member_month(spans: DataFrame, lines: DataFrame,
     first = F.lit(params.cycle_start.replace(day=1))
     last = F.lit(params.eoc.replace(day=1))
     eff, term = F.col("ins_med_eff_date"), F.col("ins_med_term_date")
-    covered = spans.where(eff.isNotNull() & term.isNotNull() & (eff <= term))
+    covered = spans.where(eff.isNotNull() & term.isNotNull())
     lo = F.greatest(month_start(eff), first)
     hi = F.least(month_start(term), last)
     enrolled = (covered.where(lo <= hi)
@@ -67,7 +67,8 @@ def paid_per_member_month(spans: DataFrame, lines: DataFrame,
                                F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH")))
                                 .alias("month"))
                        .groupBy("month").agg(F.count_distinct("dw_member_id").alias("members")))
-    paid = (lines.where(F.col("svc_service_frm_date").isNotNull())
+    # Cycle months only: at most 60 rows are broadcast.
+    paid = (lines.where(month_start(F.col("svc_service_frm_date")).between(first, last))
                  .groupBy(month_start(F.col("svc_service_frm_date")).alias("month"))
                  .agg(paid_total().alias("paid")))
     months = cycle_months(spark, params)

@@ -37,9 +37,9 @@ from claimflow.plans.feeds import (
     accepted_feed, feed_records, layouts_from_tables, load_feeds, status_counts,
     trap_all)
 from claimflow.plans.incremental import incremental_feed_load
-from claimflow.session import read_table, spread, work_dir
+from claimflow.session import read_table, work_dir
 from claimflow.sources.layout import (
-    STATUS, accepted_records, check_mixed_records, check_records, fail_on_invalid,
+    STATUS, accepted_records, check_mixed_records, fail_on_invalid,
     lenient_records, zero_default_records)
 
 
@@ -52,7 +52,7 @@ def _spans(spark, sf_dir):
 
 
 def _medical(spark, sf_dir):
-    return spread(_t(spark, sf_dir, "medical_lines"))
+    return _t(spark, sf_dir, "medical_lines")
 
 
 def _rx(spark, sf_dir):
@@ -68,7 +68,7 @@ def _proc(spark, sf_dir):
 
 
 def _records(spark, sf_dir):
-    return spread(_t(spark, sf_dir, "feed_records"))
+    return _t(spark, sf_dir, "feed_records")
 
 
 # --- Aggregations ---------------------------------------------------------
@@ -390,10 +390,9 @@ def format_check_by_feed(spark, sf_dir):
                         F.count_if(st.isin("short", "invalid")).alias("invalid_records")))
 
 
-def strict_format_check(spark, sf_dir, feed: str = "medical"):
-    """Stops with an error naming field, type and value at an invalid record."""
-    layouts = layouts_from_tables(spark, sf_dir)
-    checked = check_records(feed_records(_records(spark, sf_dir), feed), layouts[feed])
+def strict_format_check(spark, sf_dir):
+    """Stops with an error naming field, type and value at an invalid record of any feed."""
+    checked = check_mixed_records(_records(spark, sf_dir), layouts_from_tables(spark, sf_dir))
     return fail_on_invalid(checked).select("record_id", STATUS)
 
 

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from claimflow.session import read_table
+from claimflow.session import read_table, work_dir
 from claimflow.sources.layout import (
     ERRORS, FIELDS, STATUS, Layout, accepted_records, check_mixed_records, check_records,
     rejected_fields, typed_columns)
@@ -72,7 +73,7 @@ class LoadResult:
 
     tables: dict[str, str]
     trap: str
-    counts: list | None = None
+    counts: DataFrame | None = None
 
 
 def load_feeds(records: DataFrame, layouts: dict[str, Layout], out_dir: str,
@@ -80,40 +81,41 @@ def load_feeds(records: DataFrame, layouts: dict[str, Layout], out_dir: str,
                mode: str = "overwrite", counts_by: list[str] | None = None) -> LoadResult:
     """Type every feed's records into its own Parquet table and trap rejects.
 
-    Records are split and checked once; the checked rows are persisted for
-    the per-feed writes (an executor loss recomputes only lost blocks).
+    Records are split and checked once and staged by feed and outcome; each
+    output reads only its own part of the staging table.
     With ``partition_by`` the writes overwrite only the partitions they
     produce (dynamic partition overwrite), so a re-run of the same files
     replaces, never duplicates, their rows. ``counts_by`` also returns the
-    outcome counts per group (records, accepted, rejected, skipped) from the
-    same checked rows; use it with few groups, such as a batch's files.
+    outcome counts per group (records, accepted, rejected, skipped).
     """
     keep = keep or ["record_id", "file_name"]
-    checked = check_mixed_records(records, layouts).persist()
+    staged = check_mixed_records(records, layouts).withColumn("_feed", F.col("feed")).withColumn(
+        "_outcome", F.col(STATUS))
+    staging = work_dir(records.sparkSession, "checked_records")
+    staged.write.partitionBy("_feed", "_outcome").parquet(staging)
+    checked = records.sparkSession.read.schema(staged.schema).parquet(staging)
     counts = None
-    try:
-        tables = {}
-        for feed, layout in layouts.items():
-            path = f"{out_dir.rstrip('/')}/{feed}"
-            typed = accepted_records(checked.where(F.col("feed") == F.lit(feed)), layout, keep)
-            writer = typed.write.mode(mode)
-            if partition_by:
-                writer = writer.option("partitionOverwriteMode", "dynamic") \
-                               .partitionBy(*partition_by)
-            writer.parquet(path)
-            tables[feed] = path
-        trap_path = f"{out_dir.rstrip('/')}/trap"
-        trap = rejected_fields(checked, sorted(set(RECORD_KEYS) | set(keep),
-                                               key=lambda c: (RECORD_KEYS + keep).index(c)))
-        writer = trap.write.mode(mode)
+    tables = {}
+    for feed, layout in layouts.items():
+        path = f"{out_dir.rstrip('/')}/{feed}"
+        typed = accepted_records(checked.where(
+            (F.col("_feed") == feed) & (F.col("_outcome") == "accepted")), layout, keep)
+        writer = typed.write.mode(mode)
         if partition_by:
             writer = writer.option("partitionOverwriteMode", "dynamic") \
                            .partitionBy(*partition_by)
-        writer.parquet(trap_path)
-        if counts_by:
-            counts = _outcome_counts(checked, counts_by).collect()
-    finally:
-        checked.unpersist()
+        writer.parquet(path)
+        tables[feed] = path
+    trap_path = f"{out_dir.rstrip('/')}/trap"
+    trap = rejected_fields(checked.where(F.col("_outcome").isin("invalid", "short")), sorted(set(RECORD_KEYS) | set(keep),
+                                           key=lambda c: (RECORD_KEYS + keep).index(c)))
+    writer = trap.write.mode(mode)
+    if partition_by:
+        writer = writer.option("partitionOverwriteMode", "dynamic") \
+                       .partitionBy(*partition_by)
+    writer.parquet(trap_path)
+    if counts_by:
+        counts = _outcome_counts(checked, counts_by)
     return LoadResult(tables, trap_path, counts)
 
 
@@ -131,9 +133,11 @@ class StagedFeed:
     path: str
     keep: list[str]
     layout: Layout
+    schema: StructType
 
     def _read(self, spark: SparkSession, statuses: list[str]) -> DataFrame:
-        return (spark.read.parquet(self.path)
+        # A delivery without records leaves no file to take a schema from.
+        return (spark.read.schema(self.schema).parquet(self.path)
                      .where(F.col("_status").isin(*statuses)))
 
     def accepted(self, spark: SparkSession, keep: list[str] | None = None) -> DataFrame:
@@ -164,4 +168,4 @@ def stage_feed(records: DataFrame, feed: str, layout: Layout, path: str,
                             F.size(F.col(FIELDS)).alias("_field_count"),
                             F.col(STATUS).alias("_status"))
     staged.write.mode("overwrite").partitionBy("_status").parquet(path)
-    return StagedFeed(path, keep, layout)
+    return StagedFeed(path, keep, layout, staged.schema)

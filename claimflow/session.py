@@ -43,7 +43,9 @@ def read_parquet_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing has been written there."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -88,18 +90,3 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if not base:
         base = checkpoint_dir(spark).rstrip("/") + "/claimflow-work"
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` spread round-robin over at least ``min_partitions`` partitions
-    when its input has fewer (default: the session's parallelism).
-
-    A large input read from many files or row groups already has enough
-    partitions and is returned unchanged, with no shuffle; a single small file
-    would otherwise put all row-level work (typing, rules, lookups) in one
-    task.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

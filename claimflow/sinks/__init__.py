@@ -52,6 +52,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
             .option("quote", '"')
             .option("escape", '"')
             .option("multiLine", "true")
+            .option("lineSep", "\n")
             .option("dateFormat", "yyyy-MM-dd")
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
@@ -59,16 +60,24 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
             .csv(path))
 
 
+def _without_exponent(text: Column) -> Column:
+    """Number text such as -1.25E-7 in plain decimals, from its own digits."""
+    digits = F.regexp_replace(F.regexp_replace(text, r"E.*|[-.]", ""), r"(?<=.)0+\z", "")
+    power = F.regexp_extract(text, r"E(-?\d+)", 1).try_cast("int")
+    point = power + 1  # digits before the decimal point
+    plain = (F.when(power < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+              .when(F.length(digits) <= point, F.rpad(digits, point, F.lit("0")))
+              .otherwise(F.concat(F.substring(digits, F.lit(1), point), F.lit("."),
+                                  F.substring(digits, point + 1, F.length(digits)))))
+    return F.concat(F.when(text.startswith("-"), "-").otherwise(""), plain)
+
+
 def plain_text(c: Column, data_type) -> Column:
     """A value as text: dates yyyy-MM-dd, numbers in plain decimal."""
+    text = c.cast("string")
     if isinstance(data_type, (DoubleType, FloatType)):
-        # Java-style text switches to an exponent outside [1e-3, 1e7); a
-        # decimal rendering keeps those values plain.
-        as_text = c.cast("string")
-        plain = F.regexp_replace(
-            F.regexp_replace(c.cast("decimal(38,18)").cast("string"), r"0+\z", ""), r"\.\z", "")
-        return F.when(as_text.contains("E"), plain).otherwise(as_text)
-    return c.cast("string")
+        return F.when(text.contains("E"), _without_exponent(text)).otherwise(text)
+    return text
 
 
 def joined_line(df: DataFrame, sep: str = ",", null_text: str = "") -> Column:

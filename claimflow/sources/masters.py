@@ -48,6 +48,7 @@ def scan_master(spark: SparkSession, path: str | list[str], columns=DIAGNOSIS_MA
             .option("emptyValue", "")
             .option("mode", "PERMISSIVE")
             .option("multiLine", str(multiline).lower())
+            .option("lineSep", "\n")
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
             .schema(master_schema(columns))

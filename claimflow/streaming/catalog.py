@@ -12,16 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from claimflow.operators.enrich import diagnosis_lookup
 from claimflow.operators.identity import dense_ids
 from claimflow.plans.feeds import layouts_from_tables
-from claimflow.session import read_table, work_dir
+from claimflow.session import read_table, table_path, work_dir
 from claimflow.streaming.claims import (
     current_monthly_paid, enrich_medical_stream, start_append, start_monthly_paid)
 from claimflow.streaming.ingest import file_stream, read_ingested, start_feed_ingest
 
 
 def table_stream(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    schema = read_table(spark, sf_dir, name).schema
-    return file_stream(spark, sf_dir, schema, file_glob=f"{name}.parquet",
-                       max_files_per_trigger=1)
+    """A table as a stream of its files: a folder of parts, or a single file
+    picked out of the folder of tables."""
+    table = read_table(spark, sf_dir, name)
+    path = table_path(sf_dir, name)
+    if any(f.endswith(f"/{name}.parquet") for f in table.inputFiles()[:1]):
+        return file_stream(spark, sf_dir, table.schema, file_glob=f"{name}.parquet")
+    return file_stream(spark, path, table.schema)
 
 
 def ingest_feed_stream(spark: SparkSession, sf_dir: str) -> DataFrame:

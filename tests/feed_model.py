@@ -11,13 +11,34 @@ import numpy as np
 
 INT_RE = re.compile(r"[-+]?[0-9]*")
 FLOAT_RE = re.compile(r"[-+]?[0-9]*\.?[0-9]+([eE][-+]?[0-9]+)?")
-DATE_RE = re.compile(r"[0-9]{4}-(0[1-9]|1[0-2])-([12][0-9]|0[1-9]|3[01])"
-                     r"([^0-9]?([01][0-9]|2[0-3])[^0-9]?([0-5][0-9])[^0-9]?([0-5][0-9])?"
-                     r"[^0-9]?([0-9]{3})?)?")
 BLANK_RE = re.compile(r"[ \t\r\n]*")
 SEP = "^%~"
 
 
+def check_time(rest: str) -> None:
+    """Raises ValueError unless ``rest`` is empty or a time of day, read part by part."""
+    def take(width: int, below: int, needed: bool) -> bool:
+        nonlocal rest
+        for skip in (0, 1):
+            part = rest[skip:skip + width]
+            if len(part) == width and part.isascii() and part.isdigit() and not rest[:skip].isdigit():
+                if int(part) < below:
+                    rest = rest[skip + width:]
+                    return True
+        if needed:
+            raise ValueError
+        return False
+
+    if rest:
+        take(2, 24, True)
+        take(2, 60, True)
+        if len(rest) not in (3, 4) or not rest[-3:].isdigit():
+            take(2, 60, False)
+        take(3, 1000, False)
+    if rest:
+        raise ValueError
+
+
 def convert(x: str, t: str):
     """Typed value of a non-empty field, or raise ValueError."""
     if t in ("int", "long"):
@@ -36,8 +57,7 @@ def convert(x: str, t: str):
             raise ValueError
         return v
     if t == "date":
-        if not DATE_RE.fullmatch(x):
-            raise ValueError
+        check_time(x[10:])
         return dt.date.fromisoformat(x[:10])
     return x.replace('"', "")
 

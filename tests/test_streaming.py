@@ -78,8 +78,8 @@ def test_incremental_load_restarts_cleanly(spark, sf_small, tmp_path):
     records = read_table(spark, sf_small, "feed_records")
     layouts = layouts_from_tables(spark, sf_small)
     state = str(tmp_path / "state")
-    incremental_feed_load(files, records, layouts, state, batch_files=1, max_batches=2)
-    log = incremental_feed_load(files, records, layouts, state, batch_files=1)
+    incremental_feed_load(files, records, layouts, state, max_files=2)
+    log = incremental_feed_load(files, records, layouts, state)
     full = C.run_incremental_feed_load(spark, sf_small)
     assert_same_rows([tuple(r) for r in log.collect()], [tuple(r) for r in full.collect()], "log")
     for r in log.collect():
