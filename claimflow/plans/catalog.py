@@ -37,7 +37,7 @@ from claimflow.plans.feeds import (
     accepted_feed, feed_records, layouts_from_tables, load_feeds, status_counts,
     trap_all)
 from claimflow.plans.incremental import incremental_feed_load
-from claimflow.session import read_table, work_dir
+from claimflow.session import read_table, state_dir, work_dir
 from claimflow.sources.layout import (
     STATUS, accepted_records, check_mixed_records, fail_on_invalid,
     lenient_records, zero_default_records)
@@ -532,17 +532,17 @@ def run_master_tables_job(spark, sf_dir):
 
 
 def run_incremental_feed_load(spark, sf_dir):
-    """Loads all delivered files once each, oldest first; returns the load log."""
+    """Loads the delivered files that no earlier run has loaded; returns the load log."""
     layouts = layouts_from_tables(spark, sf_dir)
     return incremental_feed_load(_t(spark, sf_dir, "feed_files"), _records(spark, sf_dir),
-                                 layouts, work_dir(spark, "incremental_load"))
+                                 layouts, state_dir(spark, "incremental_load", sf_dir))
 
 
 def run_member_dimension_upsert(spark, sf_dir):
     """Merges accepted eligibility records into the member dimension."""
     layouts = layouts_from_tables(spark, sf_dir)
     incoming = accepted_feed(_records(spark, sf_dir), "eligibility", layouts["eligibility"])
-    return jobs.upsert_member_dimension(work_dir(spark, "member_dimension"), incoming,
+    return jobs.upsert_member_dimension(state_dir(spark, "member_dimension", sf_dir), incoming,
                                         initial=_spans(spark, sf_dir))
 
 

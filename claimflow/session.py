@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -90,3 +91,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if not base:
         base = checkpoint_dir(spark).rstrip("/") + "/claimflow-work"
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def state_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder that keeps a job's state from one run to the next.
+
+    It is the same for every run of ``name`` over the tables in ``source``, under
+    ``claimflow.work.dir`` or the configured ``spark.checkpoint.dir``. Without
+    either setting the state lasts as long as the session.
+    """
+    base = (spark.conf.get("claimflow.work.dir", None)
+            or spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark))
+    key = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{base.rstrip('/')}/claimflow-state/{name}-{key}"

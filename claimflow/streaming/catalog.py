@@ -1,8 +1,8 @@
 """Named streaming queries over a folder of claims tables.
 
 Each reads one table of the folder as a file stream, runs to the end of the
-available input (``availableNow``) with a checkpoint under a fresh work
-folder, and returns the sink read back.
+available input (``availableNow``), and returns the sink read back. Checkpoint and
+sink stay in a fixed folder, so a later run reads new files only.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimflow.operators.enrich import diagnosis_lookup
 from claimflow.operators.identity import dense_ids
 from claimflow.plans.feeds import layouts_from_tables
-from claimflow.session import read_table, table_path, work_dir
+from claimflow.session import read_table, state_dir, table_path
 from claimflow.streaming.claims import (
     current_monthly_paid, enrich_medical_stream, start_append, start_monthly_paid)
 from claimflow.streaming.ingest import file_stream, read_ingested, start_feed_ingest
@@ -30,7 +30,7 @@ def table_stream(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 def ingest_feed_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream feed records into per-feed tables; returns each record's outcome."""
-    root = work_dir(spark, "feed_stream")
+    root = state_dir(spark, "feed_stream", sf_dir)
     q = start_feed_ingest(table_stream(spark, sf_dir, "feed_records"),
                           layouts_from_tables(spark, sf_dir), f"{root}/out", f"{root}/ckpt")
     q.awaitTermination()
@@ -38,7 +38,7 @@ def ingest_feed_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def enrich_medical_from_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    root = work_dir(spark, "medical_stream")
+    root = state_dir(spark, "medical_stream", sf_dir)
     # Materialised so the stream joins a plain static table.
     ids = dense_ids(read_table(spark, sf_dir, "member_spans")).checkpoint(eager=True)
     lookup = diagnosis_lookup(read_table(spark, sf_dir, "diag_master"))
@@ -48,7 +48,7 @@ def enrich_medical_from_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def monthly_paid_from_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    root = work_dir(spark, "monthly_paid")
+    root = state_dir(spark, "monthly_paid", sf_dir)
     start_monthly_paid(table_stream(spark, sf_dir, "medical_lines"), f"{root}/out",
                        f"{root}/ckpt").awaitTermination()
     return current_monthly_paid(spark, f"{root}/out")
