@@ -26,6 +26,9 @@ from pyspark.sql import functions as F
 from claimflow.llm.common import store
 
 BLOCK_TOKENS = 1_000_000
+# A row's number is its partition (24 bits), block within it and position in the block.
+BLOCK_BITS = 18
+POSITION_BITS = 21  # a block holds at most BLOCK_TOKENS documents
 COUNTED = 6  # how many small totals are tallied: once, twice, ...
 BLOCK_SCHEMA = ("block long, doc_ids array<long>, texts binary, marked binary, lengths binary, "
                 "tokens binary, vocabulary binary")
@@ -57,7 +60,7 @@ def pack_blocks(docs: DataFrame, doc_id: str, text: str, marked: Column) -> Data
         def block() -> pa.RecordBatch:
             coded = pa.array(tokens, pa.binary()).dictionary_encode()
             hashes = [xxhash.xxh64_intdigest(w) for w in coded.dictionary.to_pylist()]
-            row = [(TaskContext.get().partitionId() << 32) + n, ids, pack(np.array(texts, np.int64)),
+            row = [(TaskContext.get().partitionId() << BLOCK_BITS) + n, ids, pack(np.array(texts, np.int64)),
                    pack(np.array(marks, np.uint8)), pack(np.array(lengths, np.int32)),
                    pack(coded.indices.to_numpy().astype(np.int32)), pack(np.array(hashes, np.uint64))]
             kinds = [pa.int64(), pa.list_(pa.int64())] + [pa.binary()] * 5
@@ -97,7 +100,7 @@ class Block:
 
     def rows(self) -> np.ndarray:
         """A number for each document that no other row of the corpus has."""
-        return (self.number << 22) + np.arange(len(self.lengths))
+        return (self.number << POSITION_BITS) + np.arange(len(self.lengths))
 
 
 def mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimflow.llm import (chat, compression_classifier, decontaminate, html_text, jaccard_join, katz, mixing,
-                           quality_rules, url_filter, warc)
+                           quality_rules, url_filter, warc, word_blocks)
 
 DOCS = "doc_id long, text string, lang string, source string, n_words string"
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "pu", "ra", "ti") for b in ("ba", "do", "fe", "gu", "s", "t", "")]
@@ -62,6 +62,13 @@ def test_jaccard_groups_equal_all_pairs(docs, texts, monkeypatch, region):
     assert {i: r.n_shingles for i, r in got.items()} == {i: len(s) for i, s in enumerate(sets)}
 
 
+def test_rows_of_many_partitions_have_numbers_of_their_own(spark):
+    late = spark.range(0, 1200, numPartitions=600).where("id >= 1196").withColumn("text", F.lit("ka lo"))
+    blocks = word_blocks.pack_blocks(late, "id", "text", F.lit(True)).toPandas()
+    rows = [int(n) for _, row in blocks.iterrows() for n in word_blocks.Block(row).rows()]
+    assert len(set(rows)) == 4 and min(rows) > 0
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = jaccard_join.keep_one_per_group(docs)
     assert kept.columns == docs.columns
