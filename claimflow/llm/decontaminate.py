@@ -1,11 +1,11 @@
 """Finding benchmark passages in training documents by spaced seeds.
 
 A seed is a window of ``SPAN`` words of which a fixed mask ignores some, so a
-word changed at an ignored place does not hide the match. Benchmark texts are
-hashed at every position and documents at every ``STRIDE``-th, which still meets
-every shared run of ``SPAN + STRIDE - 1`` words. Each meeting is then verified:
-the benchmark text is laid over the document where the seeds met, and some
-``OVERLAP`` consecutive words must agree in at least ``AGREE`` of them.
+word changed at an ignored place does not hide the match. Benchmark texts and
+documents are hashed at every position. Each meeting is then verified: the
+benchmark text is laid over the document where the seeds met, and some
+``OVERLAP`` consecutive words must agree in at least ``AGREE`` of them. Shorter
+benchmark texts must agree in the same share of their words.
 
 Everything is native Spark. Seeds travel without their text; only documents with
 a meeting are read again for the verification. Seeds of the benchmark are sent
@@ -26,19 +26,17 @@ from pyspark.sql import functions as F
 from claimflow.llm.common import fresh_name, let, store, words
 
 SPAN = 9
-STRIDE = 3
 MASKS = ("111011011", "110101111", "101111101")
 OVERLAP = 12
 AGREE = 10
 SEEDS_PER_BLOCK = 1_000_000
 
 
-def seeds(w: Column, stride: int) -> Column:
-    """Hashes of every ``stride``-th window under each mask, mask by mask within
-    a window."""
+def seeds(w: Column) -> Column:
+    """Hashes of every window under each mask, mask by mask within a window."""
     kept = [[i for i, use in enumerate(mask) if use == "1"] for mask in MASKS]
     hashes = F.transform(
-        F.sequence(F.lit(0), F.size(w) - SPAN, F.lit(stride)),
+        F.sequence(F.lit(0), F.size(w) - SPAN),
         lambda at: F.array(*[F.xxhash64(F.lit(n), *[F.get(w, at + i) for i in places])
                              for n, places in enumerate(kept)]))
     return F.when(F.size(w) >= SPAN, F.flatten(hashes))
@@ -47,7 +45,7 @@ def seeds(w: Column, stride: int) -> Column:
 def benchmark_seeds(benchmark: DataFrame, item_id: str = "item_id", text: str = "text") -> DataFrame:
     """One row per distinct seed of each benchmark text: seed, item and offset."""
     items = benchmark.select(F.col(item_id).alias("item"), words(F.lower(text)).alias("w"))
-    return items.select("item", F.posexplode(seeds(F.col("w"), 1)).alias("n", "seed")).select(
+    return items.select("item", F.posexplode(seeds(F.col("w"))).alias("n", "seed")).select(
         "seed", "item", F.floor(F.col("n") / len(MASKS)).cast("int").alias("offset")).distinct()
 
 
@@ -82,8 +80,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     # The outer form keeps Spark from computing all seeds once more for a filter on texts
     # without any; the join drops those.
     seeded = own.select("doc_id", "text_hash", words(F.lower("text")).alias("w")).select(
-        "doc_id", "text_hash", F.posexplode_outer(seeds(F.col("w"), STRIDE)).alias("n", "seed"))
-    at = F.floor(F.col("n") / len(MASKS)).cast("int") * STRIDE
+        "doc_id", "text_hash", F.posexplode_outer(seeds(F.col("w"))).alias("n", "seed"))
+    at = F.floor(F.col("n") / len(MASKS)).cast("int")
     hits = [seeded.join(F.broadcast(found.where(F.pmod(F.xxhash64("seed"), F.lit(blocks)) == block)), "seed")
             .select(F.struct("doc_id", "text_hash").alias("hit"), "item", (at - F.col("offset")).alias("shift"))
             for block in range(blocks)]
@@ -93,7 +91,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
             .join(items, "item")
             .select("doc_id", "text_hash", "item", F.size("passage").alias("item_words"), agreement(
                 words(F.lower("text")), F.col("passage"), F.col("shift")).alias("agree"))
-            .where(F.col("agree.densest") >= AGREE)
+            .where(OVERLAP * F.col("agree.densest") >= AGREE * F.least("item_words", F.lit(OVERLAP)))
             .groupBy("doc_id", "text_hash", "item").agg(F.max("item_words").alias("item_words"),
                                                         F.max("agree.words").alias("matched_words")))
 

@@ -162,6 +162,18 @@ def test_benchmark_passages_are_found_despite_a_changed_word(spark, docs):
     assert left.columns == made.columns and sorted(r.doc_id for r in left.collect()) == [3, 4, 5]
 
 
+def test_short_and_often_changed_benchmark_passages_are_found(spark):
+    passage = [f"w{i}" for i in range(36)]
+    changed = [f"x{i}" if i % 6 == 5 else w for i, w in enumerate(passage)]
+    rows = [(10 * shift + n, " ".join(["before"] * shift + text + ["after"]))
+            for shift in range(3) for n, text in enumerate([changed, [f"s{i}" for i in range(9)]])]
+    bench = spark.createDataFrame([(0, " ".join(passage)), (1, " ".join(f"s{i}" for i in range(9)))],
+                                  "item_id long, text string")
+    found = decontaminate.find_overlaps(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
+    assert {(r.doc_id, r["item"], r.matched_words) for r in found} == {
+        (10 * shift + n, n, words) for shift in range(3) for n, words in enumerate([30, 9])}
+
+
 def test_classifier_separates_held_out_texts(spark):
     rng = random.Random(2)
     rows = [(made_text(rng, 60), 1) for _ in range(300)] + [
