@@ -4,6 +4,10 @@ Paragraphs give points for their length and commas to the elements that hold
 them, less with each level. An element's points are discounted by the share of
 its text inside links. The best element is kept together with its siblings that
 look like text; menus, footers, forms, adverts and the like never count.
+
+A class or id such as "sidebar" may mark a sidebar or a wrapper that has one. It
+therefore only lowers the points of the text below. The text is divided by the
+innermost element with such a name, and the part with the most points is read.
 """
 
 from __future__ import annotations
@@ -29,8 +33,8 @@ LEFT_OUT = frozenset(
 ROLES_LEFT_OUT = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search "
     "toolbar".split())
-# Words in class or id that mark such elements when their tag does not.
-NAMES_LEFT_OUT = frozenset(
+# Words in class or id that hint at such elements when their tag does not.
+NAMES_LOWERED = frozenset(
     "ad ads adbox advert adverts advertisement banner breadcrumb breadcrumbs comment comments "
     "consent cookie cookies disqus footer gdpr login masthead menu modal nav navbar navigation "
     "newsletter notice notices outbrain pagination popup promo promoted related respond search "
@@ -40,13 +44,14 @@ NAMES_LEFT_OUT = frozenset(
 ENDS = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
         "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 SHARES = (1.0, 0.5, 0.25)  # of a paragraph's points, for its parent and upwards
+NAMED_SHARE = 1 / 3  # of the points left by each such name; an article or main element makes up for one
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "out", "link", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "named", "out", "link", "points", "chars", "linked")
 
-    def __init__(self, tag: str, parent: _Node | None, out: bool = False):
-        self.tag, self.parent = tag, parent
+    def __init__(self, tag: str, parent: _Node | None, out: bool = False, named: bool = False):
+        self.tag, self.parent, self.named = tag, parent, named
         self.out = out or (parent is not None and parent.out)
         self.link = tag == "a" or (parent is not None and parent.link)
         self.points, self.chars, self.linked = 0.0, 0, 0
@@ -58,16 +63,19 @@ class _Node:
             node = node.parent
 
 
+def _named(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    if tag in ("html", "body", "article", "main"):
+        return False
+    names = " ".join(v for k, v in attrs if k in ("class", "id") and v)
+    tokens = re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower())
+    return not NAMES_LOWERED.isdisjoint(tokens)
+
+
 def _left_out(tag: str, attrs: list[tuple[str, str | None]], parent: _Node) -> bool:
     if tag in LEFT_OUT:
         return True
-    if tag in ("html", "body", "article", "main"):
-        tokens: set[str] = set()
-    else:
-        names = " ".join(v for k, v in attrs if k in ("class", "id") and v)
-        tokens = set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower()))
     values = dict(attrs)
-    return (bool(tokens & NAMES_LEFT_OUT) or values.get("role") in ROLES_LEFT_OUT
+    return (values.get("role") in ROLES_LEFT_OUT
             or "hidden" in values or values.get("aria-hidden") == "true"
             or tag == "header" and not any(n.tag in ("article", "main") for n in parent.up())
             or tag == "article" and "comment" in (values.get("class") or "").lower())
@@ -79,7 +87,7 @@ class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.at = _Node("", None)
-        self.blocks: list[tuple[_Node, str]] = []
+        self.blocks: list[tuple[_Node, str, int]] = []  # holder, text, characters in links
         self.text: list[str] = []
         self.linked = 0
         self.holder = self.root
@@ -87,10 +95,7 @@ class _Page(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((self.holder, text))
-            for node in self.holder.up():
-                node.chars += len(text)
-                node.linked += min(self.linked, len(text))
+            self.blocks.append((self.holder, text, min(self.linked, len(text))))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -105,7 +110,7 @@ class _Page(HTMLParser):
             if node.tag in BLOCKS:
                 break
         if tag not in VOID:
-            self.at = _Node(tag, self.at, _left_out(tag, attrs, self.at))
+            self.at = _Node(tag, self.at, _left_out(tag, attrs, self.at), _named(tag, attrs))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -134,6 +139,30 @@ def _score(node: _Node) -> float:
     return node.points * (1 - node.linked / node.chars) if node.chars else 0.0
 
 
+def _points(text: str) -> float:
+    return 1 + text.count(",") + min(len(text) / 100, 3)
+
+
+def _main_part(blocks: list[tuple[_Node, str, int]]) -> list[tuple[_Node, str]]:
+    """The blocks whose innermost named element, or lack of one, has the most
+    points; counts their characters in the elements that hold them."""
+    parts, points = [], {}
+    for holder, text, linked in blocks:
+        above = list(holder.up())
+        names = [n for n in above if n.named]
+        parts.append(id(names[0]) if names else 0)
+        lowered = len(names) - any(n.tag in ("article", "main") for n in above)
+        points[parts[-1]] = points.get(parts[-1], 0.0) + (
+            _points(text) * (1 - linked / len(text)) * NAMED_SHARE ** lowered)
+    most = max(points, key=points.__getitem__)
+    kept = [block for block, part in zip(blocks, parts) if part == most]
+    for holder, text, linked in kept:
+        for node in holder.up():
+            node.chars += len(text)
+            node.linked += linked
+    return [(holder, text) for holder, text, _ in kept]
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, one per line; empty for a page without any."""
     page = _Page()
@@ -142,9 +171,10 @@ def main_text(html: str | None) -> str:
     page.end_block()
     if not page.blocks:
         return ""
+    blocks = _main_part(page.blocks)
     candidates: dict[int, _Node] = {}
-    for holder, text in page.blocks:
-        points = 1 + text.count(",") + min(len(text) / 100, 3)
+    for holder, text in blocks:
+        points = _points(text)
         paragraph = holder.tag in ("p", "pre", "blockquote", "li", "td", *HEADINGS)
         first = holder.parent if paragraph and holder.parent else holder
         for node, share in zip(first.up(), SHARES):
@@ -167,7 +197,7 @@ def main_text(html: str | None) -> str:
             below = node
         return False
 
-    return "\n".join(text for holder, text in page.blocks if kept(holder))
+    return "\n".join(text for holder, text in blocks if kept(holder))
 
 
 def extract_main_text(html: Column) -> Column:

@@ -223,6 +223,14 @@ def test_main_text_leaves_out_surroundings():
         "", "", "", "", "plain text"]
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_names_of_wrappers_do_not_hide_the_article(tag):
+    page = f"""<body><div class="site has-sidebar"><div id="content" class="no-comments"><{tag}><h1>Head</h1>
+      <p>First, one.</p><p>Second, with more, words.</p></{tag}></div><div class="sidebar"><p>Other, story.</p></div>
+      <div id="comments"><p>Reader, says, a lot, of, things.</p></div></div></body>"""
+    assert html_text.main_text(page) == "Head\nFirst, one.\nSecond, with more, words."
+
+
 def test_archives_round_trip_one_member_per_record(spark):
     long = "é" * 80
     rows = [(3, "http://a/é", long), (1, None, long), (2, "u", long), (4, "u", "short"), (5, "u", "short"),
