@@ -62,6 +62,21 @@ def test_jaccard_groups_equal_all_pairs(docs, texts, monkeypatch, region):
     assert {i: r.n_shingles for i, r in got.items()} == {i: len(s) for i, s in enumerate(sets)}
 
 
+def test_large_clusters_are_split_by_few_pivots_in_turns(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "REGION", 12)
+    groups = spark.range(5000).select((F.col("id") % 2).alias("group"), F.col("id").alias("set"))
+    drawn = [jaccard_join._pivots(groups, turn).collect() for turn in (0, 1)]
+    assert all(0 < sum(r.group == g for r in rows) <= jaccard_join.PIVOTS for rows in drawn for g in (0, 1))
+    assert set(drawn[0]) != set(drawn[1])
+    # Families of made-up sets: ten far apart, each a chain in which neighbours alone are linked.
+    sets = [(7, 100 * f + i, jaccard_join.pack(jaccard_join.np.diff(jaccard_join.np.arange(
+        1000 * f + 5 * i, 1000 * f + 5 * i + 100, dtype="uint64"), prepend=jaccard_join.np.uint64(0))), 200)
+        for f in range(10) for i in range(20)]
+    large = spark.createDataFrame(sets, "cluster long, set long, shingles binary, size long")
+    found = jaccard_join.components(jaccard_join._split(large, 90)).collect()
+    assert {(r.node, r.component) for r in found} == {(100 * f + i, 100 * f) for f in range(10) for i in range(1, 20)}
+
+
 def test_rows_of_many_partitions_have_numbers_of_their_own(spark):
     late = spark.range(0, 1200, numPartitions=600).where("id >= 1196").withColumn("text", F.lit("ka lo"))
     blocks = word_blocks.pack_blocks(late, "id", "text", F.lit(True)).toPandas()
