@@ -18,18 +18,21 @@ from claimflow.functions import rules as R
 from claimflow.functions.strings import clean_name, combined_key, split_tokens
 from claimflow.operators import aggregates as A
 from claimflow.operators import reports as Q
+from claimflow.operators import risk
 from claimflow.operators.classify import annotate_claims, classify_procedure, derive_facility
 from claimflow.operators.cleanse import (
     cleanse_eligibility, cleanse_eligibility_overwrite, cleanse_medical, cleanse_member,
     cleanse_pharmacy, replace_value)
 from claimflow.operators.enrich import (
     enrich_diagnoses, enrich_procedures, join_members, update_from_table)
+from claimflow.operators.episodes import inpatient_stays, medication_adherence
 from claimflow.operators.identity import dense_ids, distinct_keys, unique_ids
 from claimflow.operators.masters import (
     diagnosis_dimension, grouper_dictionaries, procedure_dimension, validate_master)
 from claimflow.operators.reshape import (
     add_constants, filter_rows, latest_per_key, project_columns, relax_nullability,
     repartition_by_key, union_all_padded, union_distinct_padded)
+from claimflow.operators.settlement import settle_claim_lines
 from claimflow.operators.udfs import paid_ratio, sum_above_by_group_sql
 from claimflow.params import DEFAULT_PARAMS
 from claimflow.plans import jobs
@@ -631,3 +634,45 @@ def all_trapped_fields(spark, sf_dir):
     """Rejected fields of all feeds, without writing."""
     return trap_all(_records(spark, sf_dir), layouts_from_tables(spark, sf_dir))
 
+
+
+# --- Settlement and episodes --------------------------------------------------
+
+def settled_claim_lines(spark, sf_dir):
+    """Final, re-sent and reversed medical lines told apart."""
+    return settle_claim_lines(_medical(spark, sf_dir))
+
+
+def hospital_readmissions(spark, sf_dir):
+    """Hospital stays and whether the member was readmitted within 30 days."""
+    return inpatient_stays(_medical(spark, sf_dir))
+
+
+def drug_class_adherence(spark, sf_dir):
+    """Share of days of the last cycle year covered by medication."""
+    return medication_adherence(_rx(spark, sf_dir))
+
+
+# --- Health risk ----------------------------------------------------------------
+
+def _risk_inputs(spark, sf_dir):
+    return (_spans(spark, sf_dir), _medical(spark, sf_dir), _rx(spark, sf_dir),
+            _diag(spark, sf_dir), _t(spark, sf_dir, "risk_weights"))
+
+
+def member_risk_scores(spark, sf_dir):
+    """Health risk of every member under every model."""
+    return risk.score_members(*_risk_inputs(spark, sf_dir))
+
+
+def refitted_risk_weights(spark, sf_dir):
+    """Weights of the concurrent model fitted to the client's own paid amounts."""
+    *claims, weights = _risk_inputs(spark, sf_dir)
+    return risk.refit_weights(*claims, weights.where(F.col("model") == "concurrent"))
+
+
+def group_costs_by_risk(spark, sf_dir):
+    """Employer groups' paid amounts against what their members' risk explains."""
+    spans, lines, fills, diag, weights = _risk_inputs(spark, sf_dir)
+    scores = risk.score_members(spans, lines, fills, diag, weights)
+    return risk.compare_groups(scores, risk.base_year_costs(lines, fills))

@@ -82,6 +82,6 @@ def duckdb_tables(sf_dir: str):
     import duckdb
     con = duckdb.connect()
     for name in ("member_spans", "medical_lines", "rx_fills", "diag_master", "proc_master",
-                 "feed_records", "feed_files"):
+                 "feed_records", "feed_files", "risk_weights"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf_dir}/{name}.parquet')")
     return con
