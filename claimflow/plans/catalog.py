@@ -9,6 +9,8 @@ from :func:`claimflow.session.work_dir` and return what they wrote, read back.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,12 +25,14 @@ from claimflow.operators.classify import annotate_claims, classify_procedure, de
 from claimflow.operators.cleanse import (
     cleanse_eligibility, cleanse_eligibility_overwrite, cleanse_medical, cleanse_member,
     cleanse_pharmacy, replace_value)
+from claimflow.operators.code_audit import unmapped_codes, with_types
 from claimflow.operators.enrich import (
-    enrich_diagnoses, enrich_procedures, join_members, update_from_table)
+    PROCEDURE_SLOTS, enrich_diagnoses, enrich_procedures, join_members, update_from_table)
 from claimflow.operators.episodes import inpatient_stays, medication_adherence
 from claimflow.operators.identity import dense_ids, distinct_keys, unique_ids
 from claimflow.operators.masters import (
     diagnosis_dimension, grouper_dictionaries, procedure_dimension, validate_master)
+from claimflow.operators.privacy import deidentified_claims
 from claimflow.operators.reshape import (
     add_constants, filter_rows, latest_per_key, project_columns, relax_nullability,
     repartition_by_key, union_all_padded, union_distinct_padded)
@@ -40,10 +44,13 @@ from claimflow.plans.feeds import (
     accepted_feed, feed_records, layouts_from_tables, load_feeds, status_counts,
     trap_all)
 from claimflow.plans.incremental import incremental_feed_load
+from claimflow.plans.ledger import post_claims_ledger
 from claimflow.session import read_table, state_dir, work_dir
+from claimflow.sources.inference import infer_layouts
 from claimflow.sources.layout import (
     STATUS, accepted_records, check_mixed_records, fail_on_invalid,
     lenient_records, zero_default_records)
+from claimflow.sources.records import first_record_fields
 
 
 def _t(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -393,6 +400,16 @@ def format_check_by_feed(spark, sf_dir):
                         F.count_if(st.isin("short", "invalid")).alias("invalid_records")))
 
 
+def first_records_by_file(spark, sf_dir):
+    """The fields of each delivered file's first record only."""
+    return first_record_fields(_records(spark, sf_dir))
+
+
+def proposed_feed_layouts(spark, sf_dir):
+    """Position, first value, filled records and narrowest type of each feed's fields."""
+    return infer_layouts(_records(spark, sf_dir))
+
+
 def strict_format_check(spark, sf_dir):
     """Stops with an error naming field, type and value at an invalid record of any feed."""
     checked = check_mixed_records(_records(spark, sf_dir), layouts_from_tables(spark, sf_dir))
@@ -549,6 +566,13 @@ def run_member_dimension_upsert(spark, sf_dir):
                                         initial=_spans(spark, sf_dir))
 
 
+def run_claims_ledger(spark, sf_dir):
+    """Posts medical and pharmacy claims to the ledger and returns it."""
+    out = post_claims_ledger(_records(spark, sf_dir), layouts_from_tables(spark, sf_dir),
+                             state_dir(spark, "claims_ledger", sf_dir))
+    return out.result
+
+
 # --- Reports ------------------------------------------------------------------
 
 def supergroup_paid(spark, sf_dir):
@@ -676,3 +700,28 @@ def group_costs_by_risk(spark, sf_dir):
     spans, lines, fills, diag, weights = _risk_inputs(spark, sf_dir)
     scores = risk.score_members(spans, lines, fills, diag, weights)
     return risk.compare_groups(scores, risk.base_year_costs(lines, fills))
+
+
+# --- Code audit and research extract ----------------------------------------------
+
+def codes_without_master(spark, sf_dir):
+    """Diagnosis and procedure codes the masters lack, for a client that codes its
+    inpatient procedures in ICD-10."""
+    slots = with_types(PROCEDURE_SLOTS, {"svc_icd_proc_1_code": "ICD10",
+                                         "svc_icd_proc_2_code": "ICD10"})
+    return unmapped_codes(_medical(spark, sf_dir), _diag(spark, sf_dir), _proc(spark, sf_dir), slots)
+
+
+PSEUDONYM_SECRET = "claimflow.pseudonym.secret"
+
+
+def research_claims(spark, sf_dir):
+    """Medical claim lines without anything that names a member.
+
+    The session setting ``claimflow.pseudonym.secret`` keeps a member's
+    pseudonym the same from one extract to the next. Without it the session
+    draws a secret of its own, so that its extracts match each other only.
+    """
+    if not spark.conf.get(PSEUDONYM_SECRET, None):
+        spark.conf.set(PSEUDONYM_SECRET, secrets.token_hex(32))
+    return deidentified_claims(_medical(spark, sf_dir), spark.conf.get(PSEUDONYM_SECRET).encode())

@@ -20,8 +20,8 @@ c_medical AS (
   SELECT *, CASE WHEN regexp_full_match(value, '[ \t\r\n]*') THEN 'skipped'
                  WHEN len(f) < 71 THEN 'short'
                  WHEN (f[15] = '' OR (is_date[15] AND TRY_CAST(substr(f[15], 1, 10) AS DATE) IS NOT NULL))
-         AND (f[46] = '' OR (regexp_full_match(f[46], '^[-+]?[0-9]*$') AND TRY_CAST(f[46] AS INTEGER) IS NOT NULL))
-         AND (f[47] = '' OR (regexp_full_match(f[47], '^[-+]?[0-9]*$') AND TRY_CAST(f[47] AS INTEGER) IS NOT NULL))
+         AND (f[46] = '' OR (regexp_full_match(f[46], '^[-+]?[0-9]+$') AND TRY_CAST(f[46] AS INTEGER) IS NOT NULL))
+         AND (f[47] = '' OR (regexp_full_match(f[47], '^[-+]?[0-9]+$') AND TRY_CAST(f[47] AS INTEGER) IS NOT NULL))
          AND (f[48] = '' OR (is_date[48] AND TRY_CAST(substr(f[48], 1, 10) AS DATE) IS NOT NULL))
          AND (f[49] = '' OR (is_date[49] AND TRY_CAST(substr(f[49], 1, 10) AS DATE) IS NOT NULL))
          AND (f[50] = '' OR (is_date[50] AND TRY_CAST(substr(f[50], 1, 10) AS DATE) IS NOT NULL))
@@ -38,7 +38,7 @@ c_pharmacy AS (
          AND (f[20] = '' OR (is_date[20] AND TRY_CAST(substr(f[20], 1, 10) AS DATE) IS NOT NULL))
          AND (f[21] = '' OR (is_date[21] AND TRY_CAST(substr(f[21], 1, 10) AS DATE) IS NOT NULL))
          AND (f[27] = '' OR (regexp_full_match(f[27], '^[-+]?[0-9]*\.?[0-9]+([eE][-+]?[0-9]+)?$') AND TRY_CAST(f[27] AS DOUBLE) IS NOT NULL))
-         AND (f[28] = '' OR (regexp_full_match(f[28], '^[-+]?[0-9]*$') AND TRY_CAST(f[28] AS INTEGER) IS NOT NULL))
+         AND (f[28] = '' OR (regexp_full_match(f[28], '^[-+]?[0-9]+$') AND TRY_CAST(f[28] AS INTEGER) IS NOT NULL))
          AND (f[31] = '' OR (regexp_full_match(f[31], '^[-+]?[0-9]*\.?[0-9]+([eE][-+]?[0-9]+)?$') AND TRY_CAST(f[31] AS FLOAT) IS NOT NULL))
          AND (f[32] = '' OR (regexp_full_match(f[32], '^[-+]?[0-9]*\.?[0-9]+([eE][-+]?[0-9]+)?$') AND TRY_CAST(f[32] AS FLOAT) IS NOT NULL))
          AND (f[33] = '' OR (regexp_full_match(f[33], '^[-+]?[0-9]*\.?[0-9]+([eE][-+]?[0-9]+)?$') AND TRY_CAST(f[33] AS FLOAT) IS NOT NULL))

@@ -9,8 +9,8 @@ checked AS (
   SELECT *, CASE WHEN regexp_full_match(value, '[ \t\r\n]*') THEN 'skipped'
                  WHEN len(f) < 71 THEN 'short'
                  WHEN (f[15] = '' OR (is_date[15] AND TRY_CAST(substr(f[15], 1, 10) AS DATE) IS NOT NULL))
-         AND (f[46] = '' OR (regexp_full_match(f[46], '^[-+]?[0-9]*$') AND TRY_CAST(f[46] AS INTEGER) IS NOT NULL))
-         AND (f[47] = '' OR (regexp_full_match(f[47], '^[-+]?[0-9]*$') AND TRY_CAST(f[47] AS INTEGER) IS NOT NULL))
+         AND (f[46] = '' OR (regexp_full_match(f[46], '^[-+]?[0-9]+$') AND TRY_CAST(f[46] AS INTEGER) IS NOT NULL))
+         AND (f[47] = '' OR (regexp_full_match(f[47], '^[-+]?[0-9]+$') AND TRY_CAST(f[47] AS INTEGER) IS NOT NULL))
          AND (f[48] = '' OR (is_date[48] AND TRY_CAST(substr(f[48], 1, 10) AS DATE) IS NOT NULL))
          AND (f[49] = '' OR (is_date[49] AND TRY_CAST(substr(f[49], 1, 10) AS DATE) IS NOT NULL))
          AND (f[50] = '' OR (is_date[50] AND TRY_CAST(substr(f[50], 1, 10) AS DATE) IS NOT NULL))

@@ -6,6 +6,8 @@ writes in parallel, one part per partition; a single part only on request.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
@@ -13,9 +15,6 @@ from pyspark.sql.types import DoubleType, FloatType, StructType
 # Reader setting that keeps '' apart from NULL when reading CSV back.
 NULL_SENTINEL = "\u0000"
 
-# Sub-folder of a sequence-file target that holds the parts.
-SEQUENCE_PARTS = "sequence"
-
 
 def _single(df: DataFrame, single_file: bool) -> DataFrame:
     return df.coalesce(1) if single_file else df
@@ -73,10 +72,12 @@ def _without_exponent(text: Column) -> Column:
 
 
 def plain_text(c: Column, data_type) -> Column:
-    """A value as text: dates yyyy-MM-dd, numbers in plain decimal."""
+    """A value as text: dates yyyy-MM-dd, numbers in their shortest plain decimal
+    form, so whole ones have no point."""
     text = c.cast("string")
     if isinstance(data_type, (DoubleType, FloatType)):
-        return F.when(text.contains("E"), _without_exponent(text)).otherwise(text)
+        return F.when(text.contains("E"), _without_exponent(text)).otherwise(
+            F.regexp_replace(text, r"\.0\z", ""))
     return text
 
 
@@ -106,20 +107,30 @@ def write_sequence_file(df: DataFrame, path: str, sep: str = ",",
                         null_text: str = "") -> None:
     """Key-value sequence file of (empty key, joined line), replacing the folder.
 
-    The folder is first replaced with Spark's overwrite mode; the parts go to
-    its ``sequence`` sub-folder.
+    Spark's sequence-file writer refuses an existing folder. So the parts are
+    first written beside the target; then the target is replaced by an empty
+    text table with Spark's overwrite mode, and the parts take that table's place.
     """
-    spark = df.sparkSession
-    spark.createDataFrame([], "value string").write.mode("overwrite").text(path)
-    lines = as_lines(df, sep, null_text)
-    (lines.select(F.lit("").alias("key"), "value").rdd
-          .map(lambda r: (r[0], r[1]))
-          .saveAsSequenceFile(f"{path.rstrip('/')}/{SEQUENCE_PARTS}"))
+    spark, target = df.sparkSession, path.rstrip("/")
+    beside = f"{target}-parts-{uuid.uuid4().hex[:12]}"
+    (as_lines(df, sep, null_text).select(F.lit("").alias("key"), "value").rdd
+        .map(tuple).saveAsSequenceFile(beside))
+    spark.createDataFrame([], "value string").write.mode("overwrite").text(target)
+
+    def hadoop_path(name: str):
+        return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+
+    files = hadoop_path(target).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for placeholder in files.globStatus(hadoop_path(f"{target}/part-*")):
+        files.delete(placeholder.getPath(), False)
+    for part in files.globStatus(hadoop_path(f"{beside}/part-*")):
+        if not files.rename(part.getPath(), hadoop_path(f"{target}/{part.getPath().getName()}")):
+            raise OSError(f"{part.getPath()} could not be moved to {target}")
+    files.delete(hadoop_path(beside), True)
 
 
 def read_sequence_file(spark: SparkSession, path: str) -> DataFrame:
     """Read back :func:`write_sequence_file` output as (key, value) text."""
-    rdd = spark.sparkContext.sequenceFile(f"{path.rstrip('/')}/{SEQUENCE_PARTS}",
-                                          "org.apache.hadoop.io.Text",
-                                          "org.apache.hadoop.io.Text")
-    return spark.createDataFrame(rdd, "key string, value string")
+    text = "org.apache.hadoop.io.Text"
+    return spark.createDataFrame(spark.sparkContext.sequenceFile(path, text, text),
+                                 "key string, value string")

@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from claimflow.functions.formats import (
-    DATE_PATTERN, FLOAT_PATTERN, INT_PATTERN, SPARK_TYPES, layout_type,
-    typed_field, zero_default_field)
+    field_is_valid, layout_type, spark_type, typed_field, zero_default_field)
 from claimflow.functions.strings import FIELD_SEPARATOR, is_blank_record, split_fields
 
 FIELDS = "_fields"
@@ -59,9 +58,13 @@ class Layout:
     def from_pairs(cls, pairs) -> "Layout":
         return cls(tuple((str(n), str(t)) for n, t in pairs))
 
+    def with_types(self, types: dict[str, str]) -> "Layout":
+        """The layout with other types for the columns named in ``types``."""
+        return Layout(tuple((n, types.get(n, t)) for n, t in self.columns))
+
     def spark_schema(self) -> StructType:
         from pyspark.sql.types import _parse_datatype_string
-        return StructType([StructField(n, _parse_datatype_string(SPARK_TYPES.get(t, "string")))
+        return StructType([StructField(n, _parse_datatype_string(spark_type(t)))
                            for n, t in self.columns])
 
 
@@ -120,42 +123,37 @@ def read_layout(spark: SparkSession, path: str) -> Layout:
     return Layout.from_pairs((r["name"], r["type"] or "string") for r in rows)
 
 
-def _finite(v: Column) -> Column:
-    """True for a number that converted without overflowing to infinity."""
-    return v.isNotNull() & (F.abs(v) != F.lit(float("inf")))
+def _field_valid(x: Column, t: Column, kinds: set[str]) -> Column:
+    """Validity of one present field ``x`` whose layout type ``t`` is one of ``kinds``."""
+    valid = F.when(x == F.lit(""), F.lit(True))
+    for kind in sorted(kinds - {"string"}):
+        valid = valid.when(t == F.lit(kind), field_is_valid(x, kind))
+    return valid.otherwise(F.lit(True))
 
 
-def _field_valid(x: Column, t: Column) -> Column:
-    """Validity of one present field ``x`` of layout type ``t``."""
-    return (F.when(x == F.lit(""), F.lit(True))
-             .when(t == F.lit("int"), x.rlike(INT_PATTERN) & x.try_cast("int").isNotNull())
-             .when(t == F.lit("long"), x.rlike(INT_PATTERN) & x.try_cast("bigint").isNotNull())
-             .when(t == F.lit("float"), x.rlike(FLOAT_PATTERN) & _finite(x.try_cast("float")))
-             .when(t == F.lit("double"), x.rlike(FLOAT_PATTERN) & _finite(x.try_cast("double")))
-             .when(t == F.lit("date"), x.rlike(DATE_PATTERN)
-                   & F.substring(x, 1, 10).try_cast("date").isNotNull())
-             .otherwise(F.lit(True)))
+def field_errors(fields: Column, layouts: "list[Layout]", *, names: Column, types: Column,
+                 width: Column) -> Column:
+    """Array of (field, type, value) for every invalid field of a record, then the
+    first missing field of a short record, with value NULL.
 
+    ``names``, ``types`` and ``width`` are those of the record's own layout, one
+    of ``layouts``; as columns they let one pass check records of several feeds.
+    """
+    kinds = {t for layout in layouts for t in layout.types}
 
-def field_errors(fields: Column, layout: "Layout | None" = None, *, names: Column | None = None,
-                 types: Column | None = None, width: Column | int | None = None) -> Column:
-    """Array of (field, type, value) for every invalid field of a record.
+    def error(at: Column, value: Column) -> Column:
+        return F.struct(F.get(names, at).alias("field"), F.get(types, at).alias("type"),
+                        value.alias("value"))
 
-    Takes one ``layout``, or the ``names``/``types`` arrays and ``width`` as
-    columns, which lets one pass check records of several feeds.
-    """
-    if layout is not None:
-        names = F.array(*[F.lit(n) for n in layout.names])
-        types = F.array(*[F.lit(t) for t in layout.types])
-        width = layout.width
-    width_col = width if isinstance(width, Column) else F.lit(width)
-    checked = F.transform(
-        F.slice(fields, F.lit(1), width_col),
-        lambda x, i: F.when(~_field_valid(x, F.get(types, i)),
-                            F.struct(F.get(names, i).alias("field"),
-                                     F.get(types, i).alias("type"),
-                                     x.alias("value"))))
-    return F.filter(checked, lambda e: e.isNotNull())
+    def errors(split: Column) -> Column:
+        checked = F.transform(
+            F.slice(split, F.lit(1), width),
+            lambda x, i: F.when(~_field_valid(x, F.get(types, i), kinds), error(i, x)))
+        missing = F.when(F.size(split) < width, error(F.size(split), F.lit(None).cast("string")))
+        return F.filter(F.concat(checked, F.array(missing)), lambda e: e.isNotNull())
+
+    # As the argument of a function the record is split once, however often it is used.
+    return F.get(F.transform(F.array(fields), errors), F.lit(0))
 
 
 def record_status(value: Column, fields: Column, errors: Column, width: Column | int) -> Column:
@@ -170,7 +168,9 @@ def check_records(records: DataFrame, layout: Layout, value_col: str = "value",
                   separator: str = FIELD_SEPARATOR) -> DataFrame:
     """Records with their split fields, field errors and outcome added."""
     split = records.withColumn(FIELDS, split_fields(F.col(value_col), separator))
-    errors = field_errors(F.col(FIELDS), layout)
+    errors = field_errors(F.col(FIELDS), [layout], width=F.lit(layout.width),
+                          names=F.array(*[F.lit(n) for n in layout.names]),
+                          types=F.array(*[F.lit(t) for t in layout.types]))
     return (split.withColumn(ERRORS, errors)
                  .withColumn(STATUS, record_status(F.col(value_col), F.col(FIELDS),
                                                    F.col(ERRORS), layout.width)))
@@ -197,7 +197,7 @@ def check_mixed_records(records: DataFrame, layouts: dict[str, Layout], feed_col
     types = pick({f: F.array(*[F.lit(t) for t in lay.types]) for f, lay in layouts.items()})
     width = pick({f: F.lit(lay.width) for f, lay in layouts.items()})
     split = records.withColumn(FIELDS, split_fields(F.col(value_col), separator))
-    errors = field_errors(F.col(FIELDS), names=names, types=types,
+    errors = field_errors(F.col(FIELDS), list(layouts.values()), names=names, types=types,
                           width=F.coalesce(width, F.lit(0)))
     status = F.when(width.isNull(), F.lit("unknown_feed")).otherwise(
         record_status(F.col(value_col), F.col(FIELDS), F.col(ERRORS), width))
@@ -283,13 +283,11 @@ def fail_on_invalid(checked: DataFrame) -> DataFrame:
     check sits in a filter so the optimizer cannot prune it away.
     """
     first = F.get(F.col(ERRORS), 0)
-    message = F.when(
-        F.col(STATUS) == F.lit("short"),
-        F.concat(F.lit("Invalid record: field count "), F.size(F.col(FIELDS)).cast("string"),
-                 F.lit(" is below the layout width")),
-    ).otherwise(F.concat(F.lit("Invalid format for field: "), first["field"],
-                         F.lit(" Type: "), first["type"],
-                         F.lit(" Value: "), first["value"]))
+    value = F.coalesce(first["value"], F.concat(
+        F.lit("missing, the record has only "), F.size(F.col(FIELDS)).cast("string"),
+        F.lit(" fields")))
+    message = F.concat(F.lit("Invalid format for field: "), first["field"],
+                       F.lit(" Type: "), first["type"], F.lit(" Value: "), value)
     bad = F.col(STATUS).isin("short", "invalid")
     return checked.where(F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
 
