@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.llm import (chat, compression_classifier, decontaminate, html_text,
+from claimflow.llm import (bpe, centroids, chat, compression_classifier, decontaminate, html_text,
                            jaccard_join, katz, mixing, quality_rules, url_filter, warc)
 from claimflow.llm.common import store
 from claimflow.session import read_table
@@ -118,3 +118,25 @@ def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share most of their four-word shingles."""
     return jaccard_join.similar_documents(read_table(spark, sf_dir, "documents")).select(
         "doc_id", "n_shingles", "component_id")
+
+
+def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number and digest of every document's ids, and digest of the text they decode to."""
+    vocabulary = bpe.read_vocabulary()
+    encoded = read_table(spark, sf_dir, "documents").select(
+        "doc_id", bpe.token_ids(F.col("text"), vocabulary).alias("ids"))
+    decoded = encoded.withColumn("decoded", bpe.decoded_text(F.col("ids"), vocabulary))
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+CLUSTERS = 40
+ROUNDS = 5
+CLUSTER_SEED = 2
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The nearest of forty centroids for every usable embedding."""
+    vectors = centroids.integer_vectors(read_table(spark, sf_dir, "embeddings"), "vec_id", "embedding")
+    return centroids.cluster(vectors, CLUSTERS, ROUNDS, CLUSTER_SEED).withColumnRenamed("id", "vec_id")
