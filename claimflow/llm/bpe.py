@@ -26,6 +26,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ from tokenizers.pre_tokenizers import Split
 
 WORD_BPE = "word_bpe_49k.json"
 # Words whose ids a worker remembers, of a few hundred bytes each at most.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 REMEMBERED_LENGTH = 64
 END = "\n"  # ends a word; no byte is written as this character
 
@@ -76,8 +77,8 @@ class BytePairCoder:
         spec = json.loads(content)
         model, ending = spec["model"], spec["model"]["end_of_word_suffix"]
         ids = model["vocab"]
-        self.tokens = {i: t for t, i in ids.items()} | {
-            t["id"]: t["content"] for t in spec["added_tokens"]}
+        tokens = {i: t for t, i in ids.items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+        self.tokens = pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.string())
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = regex.compile(
             "(" + "|".join(map(regex.escape, self.special)) + ")" if self.special else "(?!)")
@@ -96,7 +97,7 @@ class BytePairCoder:
             made = ids[a + b]
             self.merged[ids[a], ids[b]] = self.rank[made] = rank
             self.parts[made] = ids[a], ids[b]
-        self.fits = lru_cache(1 << 20)(self._fits)
+        self.fits = lru_cache(1 << 18)(self._fits)
         self.endings = ahocorasick.Automaton()
         for token, i in ids.items():
             # A token that merging its own text does not give back never occurs.
@@ -169,9 +170,10 @@ class BytePairCoder:
                 out += map(self.ids.__getitem__, self.split_words(piece))
         return b"".join(out)
 
-    def decode(self, ids: list[int]) -> str:
-        """The tokens of the ids as the vocabulary writes them, joined by spaces."""
-        return " ".join(map(self.tokens.__getitem__, ids))
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The tokens of each list of ids as the vocabulary writes them, joined by spaces."""
+        tokens = pa.ListArray.from_arrays(lists.offsets, self.tokens.take(lists.values))
+        return pc.fill_null(pc.binary_join(tokens, " "), "")
 
 
 @lru_cache(2)
@@ -189,7 +191,7 @@ def token_ids(text: Column, vocabulary: bytes) -> Column:
     """The ids of a text as an array."""
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        found = [coder(vocabulary).encode(t) for t in texts.to_pylist()]
+        found = [coder(vocabulary).encode(t.as_py()) for t in texts]
         ends = np.cumsum([0, *map(len, found)]) // 4
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
                                         pa.array(np.frombuffer(b"".join(found), np.int32)))
@@ -200,5 +202,5 @@ def decoded_text(ids: Column, vocabulary: bytes) -> Column:
     """The text of an array of ids; NULL is read as no ids."""
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        return pa.array([coder(vocabulary).decode(i or []) for i in lists.to_pylist()], pa.string())
+        return coder(vocabulary).decode(lists)
     return decode(ids)

@@ -40,7 +40,7 @@ def test_ids_and_texts_equal_the_library(spark, sf_small, library):
 
 def test_words_of_few_letters_and_joined_tokens(library):
     coder, rng = bpe.coder(bpe.read_vocabulary()), random.Random(2)
-    tokens = [t.removesuffix("</w>") for t in coder.tokens.values()]
+    tokens = [t.removesuffix("</w>") for t in coder.tokens.to_pylist()]
     words = ["".join(rng.choices("aehlot", k=rng.randint(1, 40))) for _ in range(3000)]
     words += ["".join(rng.choices(tokens, k=rng.randint(2, 5))) for _ in range(3000)]
     for word, encoding in zip(words, library.encode_batch(words, add_special_tokens=False)):
