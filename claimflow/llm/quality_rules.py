@@ -134,19 +134,29 @@ def group_limits(measured: DataFrame, counts_column: str, lang: str = "lang",
 
 
 def judge(measured: DataFrame, counts_column: str, kept: str = "kept", lang: str = "lang",
-          source: str = "source") -> DataFrame:
+          source: str = "source", stored: DataFrame | None = None) -> DataFrame:
     """``measured`` with the boolean column ``kept``: the base rules hold and
-    every measure lies within the limits of the document's group."""
-    limits = store(group_limits(measured, counts_column, lang, source), "quality_limits").select(
+    every measure lies within the limits of the document's group.
+
+    ``stored`` may hold the same counts, languages and sources in a table, to take
+    the limits from.
+    """
+    shapes = measured if stored is None else stored
+    limits = store(group_limits(shapes, counts_column, lang, source), "quality_limits").select(
         F.struct("lang", "source", "limits").alias(found := fresh_name(measured, "group_limits")))
-    c, group = F.col(counts_column), F.col(found)
-    within = F.lit(True)
-    for k, m in _measures(c).items():
-        within &= F.coalesce(m.between(group["limits"][k]["low"], group["limits"][k]["high"]),
-                             F.lit(True))
+    group = F.col(found)
+
+    # One expression, because the optimizer would move its parts below the join and
+    # measure the texts again there.
+    def passes(c: Column) -> Column:
+        good = ~base_failed(c)
+        for k, m in _measures(c).items():
+            good &= F.coalesce(m.between(group["limits"][k]["low"], group["limits"][k]["high"]), F.lit(True))
+        return good
+
     return (measured.join(limits, measured[lang].eqNullSafe(group["lang"])
                           & measured[source].eqNullSafe(group["source"]), "left")
-            .withColumn(kept, ~base_failed(c) & within).drop(found))
+            .withColumn(kept, let(F.col(counts_column), passes)).drop(found))
 
 
 def filter_documents(docs: DataFrame, text: str = "text", lang: str = "lang",
@@ -155,5 +165,8 @@ def filter_documents(docs: DataFrame, text: str = "text", lang: str = "lang",
     judged alike; an empty table gives an empty table."""
     c = fresh_name(docs, "quality_counts")
     kept = fresh_name(docs, "quality_kept")
-    measured = store(docs.withColumn(c, counts(F.col(text))), "quality_measured")
-    return judge(measured, c, kept, lang, source).where(F.col(kept)).select(*docs.columns)
+    measured = docs.withColumn(c, counts(F.col(text)))
+    # Only the counts are stored. Texts are measured again when they are judged, which
+    # takes less than writing all of them a second time.
+    stored = store(measured.select(lang, source, c), "quality_counts")
+    return judge(measured, c, kept, lang, source, stored).where(F.col(kept)).select(*docs.columns)

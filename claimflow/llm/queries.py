@@ -41,18 +41,16 @@ def label_fold(doc_id: F.Column, folds: int) -> F.Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
-def quality_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts of the labelled documents outside the held-out fold."""
-    marks = labels.where(F.col("quality").isNotNull() & (label_fold(F.col("doc_id"), 5) != 0)
-                         ).select("doc_id", F.col("quality").alias("label"))
-    return docs.select("doc_id", "text").join(marks, "doc_id").select("text", "label")
+def quality_labels(labels: DataFrame) -> DataFrame:
+    """Quality labels outside the held-out fold."""
+    return labels.where(label_fold(F.col("doc_id"), 5) != 0).select(
+        "doc_id", F.col("quality").alias("label"))
 
 
 def document_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality score of every document from the compression classifier."""
     docs = read_table(spark, sf_dir, "documents")
-    model = compression_classifier.train(
-        quality_labels(docs, read_table(spark, sf_dir, "labels")))
+    model = compression_classifier.train(docs, quality_labels(read_table(spark, sf_dir, "labels")))
     scored = docs.select("doc_id", compression_classifier.quality_score(
         F.col("text"), model).alias("score"))
     return scored.select(

@@ -194,13 +194,16 @@ def test_classifier_separates_held_out_texts(spark):
     rows = [(made_text(rng, 60), 1) for _ in range(300)] + [
         (" | ".join(f"{w}$$$" for w in made_text(rng, 40).split()), 0) for _ in range(120)]
     rng.shuffle(rows)
-    table = spark.createDataFrame(rows + [(None, 1), ("", 0)], "text string, label int")
-    model = compression_classifier.train(table.limit(300))
-    got = table.select("label", "text", compression_classifier.quality_score(F.col("text"), model).alias("s")
-                       ).collect()[300:]
-    assert all(0 <= r.s <= 1 for r in got)
-    assert sum((r.s >= 0.5) == (r.label == 1) for r in got if r.text) >= 0.95 * len(got) - 2
-    assert compression_classifier.train(table.limit(0)).intercept == 0
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows + [(None, 1), ("", 0)])],
+                                  "doc_id long, text string, label int")
+    labels = table.where("doc_id < 300").select("doc_id", "label")
+    for sample in (compression_classifier.SAMPLE_ROWS, 60):
+        model = compression_classifier.train(table, labels, sample)
+        got = table.where("doc_id >= 300").select("label", "text", compression_classifier.quality_score(
+            F.col("text"), model).alias("s")).collect()
+        assert all(0 <= r.s <= 1 for r in got)
+        assert sum((r.s >= 0.5) == (r.label == 1) for r in got if r.text) >= 0.95 * len(got) - 2
+    assert compression_classifier.train(table, labels.limit(0)).intercept == 0
 
 
 def test_conversations_of_any_layout_round_trip(spark):
