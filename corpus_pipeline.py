@@ -17,9 +17,10 @@ from claimflow.session import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts; it learns from all labelled ones."""
-    labelled = quality_labels(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    model = compression_classifier.train(labelled)
+    """Documents that the quality classifier accepts. It learns from labelled documents
+    outside the held-out fold. NULL and empty texts are judged like any other text."""
+    model = compression_classifier.train(read_table(spark, sf_dir, "documents"),
+                                         quality_labels(read_table(spark, sf_dir, "labels")))
     return docs.where(compression_classifier.quality_score(F.col("text"), model) >= MIN_QUALITY)
 
 
