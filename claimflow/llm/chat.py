@@ -186,3 +186,9 @@ def parse_turns(formatted: Column) -> Column:
                                  F.length(piece) - F.length(role) - len(END) - 2)).alias("text")))
 
     return F.transform(F.slice(pieces, 2, F.size(pieces)), turn)
+
+
+def masked_text(formatted: Column, loss_spans: Column) -> Column:
+    """All text of a formatted conversation that the loss mask covers, unescaped."""
+    return F.array_join(F.transform(loss_spans, lambda s: unescape(F.substring(
+        formatted, s["start"].cast("int"), s["length"].cast("int")))), "")

@@ -65,7 +65,7 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     read = formatted.withColumn("turns", chat.parse_turns(F.col("formatted")))
     turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"],
                                                                  F.lit("\n"))), "")
-    loss = F.array_join(F.transform("loss_spans", lambda s: F.get("turns", s["turn"])["text"]), "")
+    loss = chat.masked_text(F.col("formatted"), F.col("loss_spans"))
     return read.select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
         F.length(loss).cast("long").alias("loss_chars"), F.sha2(loss, 256).alias("loss_sha256"),
