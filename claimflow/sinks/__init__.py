@@ -121,11 +121,17 @@ def write_sequence_file(df: DataFrame, path: str, sep: str = ",",
         return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
 
     files = hadoop_path(target).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    for placeholder in files.globStatus(hadoop_path(f"{target}/part-*")):
-        files.delete(placeholder.getPath(), False)
-    for part in files.globStatus(hadoop_path(f"{beside}/part-*")):
-        if not files.rename(part.getPath(), hadoop_path(f"{target}/{part.getPath().getName()}")):
-            raise OSError(f"{part.getPath()} could not be moved to {target}")
+
+    def parts(folder: str) -> list:
+        # Listed, not matched by a pattern: a folder's name may hold * or ?.
+        found = [status.getPath() for status in files.listStatus(hadoop_path(folder))]
+        return [part for part in found if part.getName().startswith("part-")]
+
+    for placeholder in parts(target):
+        files.delete(placeholder, False)
+    for part in parts(beside):
+        if not files.rename(part, hadoop_path(f"{target}/{part.getName()}")):
+            raise OSError(f"{part} could not be moved to {target}")
     files.delete(hadoop_path(beside), True)
 
 

@@ -190,6 +190,16 @@ def test_sequence_file_fills_its_target_folder(spark, tmp_path):
     assert os.listdir(tmp_path) == ["out"]
 
 
+def test_sequence_file_leaves_folders_of_like_names_alone(spark, tmp_path):
+    other = tmp_path / "out" / "part-00000"
+    other.parent.mkdir()
+    other.write_text("kept")
+    sinks.write_sequence_file(spark.createDataFrame([("new",)], "a string"), str(tmp_path / "ou*"))
+    assert other.read_text() == "kept"
+    assert sorted(os.listdir(tmp_path)) == ["ou*", "out"]
+    assert any(name.startswith("part-") for name in os.listdir(tmp_path / "ou*"))
+
+
 def test_strict_mode_names_the_missing_field(spark, sf_tiny):
     from claimflow.sources.layout import Layout, check_records, fail_on_invalid
     layout = Layout((("id", "string"), ("qty", "int")))
