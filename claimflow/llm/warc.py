@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 import urllib.parse
 import uuid
 import zlib
@@ -34,6 +35,8 @@ GZIP = 31  # zlib's window setting for gzip streams
 CHUNK = 1 << 16  # compressed bytes inflated at a time
 MIN_REVISIT_BYTES = 100
 RECORD_URN = "urn:page:"
+#: Characters that would break a header line; URLs are stored with these escaped, else as they are.
+UNSAFE = re.compile(r"[\s\x00-\x1f\x7f]")
 
 
 def payload_digests(pages: DataFrame, page_id: str = "page_id", html: str = "html") -> DataFrame:
@@ -65,7 +68,7 @@ def _record(page_id: int | None, url: str | None, payload: bytes, digest: str,
             ("Content-Type", "application/http;msgtype=response"),
             ("Content-Length", str(len(block)))]
     if url:
-        head.insert(1, ("WARC-Target-URI", urllib.parse.quote(url, safe="!#$%&'()*+,/:;=?@[]~")))
+        head.insert(1, ("WARC-Target-URI", UNSAFE.sub(lambda m: urllib.parse.quote(m[0]), url)))
     if refers_to is not None:
         head += [("WARC-Refers-To", f"<{RECORD_URN}{refers_to}>"),
                  ("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")]
@@ -221,7 +224,6 @@ def _summary(record: bytes) -> tuple:
     block = rest[:int(headers["content-length"])]
     http, _, payload = block.partition(b"\r\n\r\n")
     url = headers.get("warc-target-uri")
-    url = None if url is None else urllib.parse.unquote(url)
     page, kind = _page(headers["warc-record-id"]), headers["warc-type"]
     if kind == "revisit":
         size = int(http.lower().partition(b"content-length:")[2].split(b"\r\n")[0])

@@ -251,7 +251,7 @@ def test_names_of_wrappers_do_not_hide_the_article(tag):
 
 def test_archives_round_trip_one_member_per_record(spark):
     long = "é" * 80
-    rows = [(3, "http://a/é", long), (1, None, long), (2, "u", long), (4, "u", "short"), (5, "u", "short"),
+    rows = [(3, "http://a/é", long), (1, None, long), (2, "http://a/x%20y", long), (4, "a b\r\nc", "short"), (5, "u", "short"),
             (6, "u", None), (7, "u", "\r\n\r\nWARC/1.1\r\n" * 30000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
     normal = warc.normalise_archives(warc.write_archives(warc.payload_digests(pages)))
@@ -261,6 +261,7 @@ def test_archives_round_trip_one_member_per_record(spark):
         **{i: ("response", None) for i in (4, 5, 6, 7)}}
     assert {i: r.payload_bytes for i, r in got.items()} == {i: len((h or "").encode()) for i, _, h in rows}
     assert got[3].payload_digest == got[1].payload_digest and got[3].url == "http://a/é"
+    assert (got[1].url, got[2].url, got[4].url) == (None, "http://a/x%20y", "a%20b%0D%0Ac")
 
 
 def test_longest_url_rule_decides(spark):
