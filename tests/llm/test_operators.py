@@ -189,6 +189,48 @@ def test_short_and_often_changed_benchmark_passages_are_found(spark):
         (10 * shift + n, n, words) for shift in range(3) for n, words in enumerate([30, 9])}
 
 
+def test_benchmark_texts_below_the_seed_length_are_matched_whole(spark):
+    bench = spark.createDataFrame([(1, "alpha beta gamma"), (2, "delta"), (3, ""), (4, "one two three four five six")],
+                                  "item_id long, text string")
+    docs = spark.createDataFrame([(1, "x Alpha\nbeta gamma"), (2, "alpha beta x gamma"), (3, "delta"), (4, None),
+                                  (5, "one two three four five sax"), (6, "alpha beta")], "doc_id long, text string")
+    found = decontaminate.find_overlaps(docs, bench).collect()
+    assert {(r.doc_id, r["item"], r.matched_words) for r in found} == {(1, 1, 3), (3, 2, 1)}
+    assert decontaminate.find_overlaps(docs, bench.limit(0)).count() == 0
+    assert decontaminate.find_overlaps(docs.limit(0), bench).count() == 0
+
+
+def test_overlaps_equal_comparison_at_every_position(spark, monkeypatch):
+    """Passages with changed words, one phrase repeated over and over, in several passes."""
+    monkeypatch.setattr(decontaminate, "SEEDS_PER_BLOCK", 400)
+    rng = random.Random(12)
+    phrase = [f"p{i}" for i in range(7)]
+    items = [[f"i{n}w{i}" for i in range(rng.randrange(9, 40))] for n in range(12)] + [
+        [f"r{n}", *phrase * 2, "end"] for n in range(5)]
+    texts = [phrase * 3000]
+    for n in range(120):
+        passage = list(rng.choice(items))
+        passage = passage[rng.choice([0, 0, 5]):]
+        for at in rng.sample(range(len(passage)), min(len(passage), n % 5)):
+            passage[at] = "changed"
+        texts.append(made_text(rng, n % 4).split() + passage + made_text(rng, n % 3).split())
+
+    def contained(doc, item):
+        for start in range(-len(item) + 1, len(doc)):
+            same = [0 <= start + i < len(doc) and doc[start + i] == w for i, w in enumerate(item)]
+            if any(12 * sum(same[a:a + 12]) >= 10 * min(len(item), 12) for a in range(max(1, len(item) - 11))):
+                return True
+        return False
+
+    expected = {(d, i) for d, doc in enumerate(texts) for i, item in enumerate(items)
+                if contained(doc[:60], item)}
+    docs = spark.createDataFrame([(d, " ".join(t)) for d, t in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r["item"]) for r in decontaminate.find_overlaps(docs, bench).collect()}
+    assert found <= expected and len(found) >= 0.95 * len(expected)
+    assert {(0, i) for i in range(12, 17)} <= found
+
+
 def test_classifier_separates_held_out_texts(spark):
     rng = random.Random(2)
     rows = [(made_text(rng, 60), 1) for _ in range(300)] + [
