@@ -5,14 +5,20 @@ them, less with each level. An element's points are discounted by the share of
 its text inside links. The best element is kept together with its siblings that
 look like text; menus, footers, forms, adverts and the like never count.
 
-A class or id such as "sidebar" may mark a sidebar or a wrapper that has one. It
-therefore only lowers the points of the text below. The text is divided by the
-innermost element with such a name, and the part with the most points is read.
+A class or id such as "sidebar" lowers the points of the text below. The text is
+divided by the innermost element with such a name. The part with the most points
+is read, with the text around it if it has such a name itself, as then the name
+says little. A name counts by its main word: "site-sidebar" and "sidebar-box" do,
+"has-sidebar" and "social-history" do not.
+
+Pages are read in time that grows evenly with their length, however deep their
+elements nest. NULL, empty pages and pages without text give an empty text.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -40,18 +46,33 @@ NAMES_LOWERED = frozenset(
     "newsletter notice notices outbrain pagination popup promo promoted related respond search "
     "share sharing sidebar signup skip social sponsor sponsored subscribe taboola toolbar "
     "widget".split())
-# An open element of the key's kind ends when one of these starts.
+# Words that may follow the main word of a name, and words that make it speak of something else.
+NAME_ENDINGS = frozenset(
+    "area bar block body bottom box button buttons column container content group inner item items "
+    "left link links list outer panel posts right row section slot stories text top unit wrap "
+    "wrapper".split())
+NAME_OPENINGS = frozenset("has hide no show with without".split())
+FOREIGN = frozenset(("svg", "math"))  # only these may end in their own tag
+# An open block of the key's kind ends when one of these starts.
 ENDS = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
-        "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
+        "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 SHARES = (1.0, 0.5, 0.25)  # of a paragraph's points, for its parent and upwards
 NAMED_SHARE = 1 / 3  # of the points left by each such name; an article or main element makes up for one
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "named", "out", "link", "points", "chars", "linked")
+    """An element with what its place in the tree tells about its text."""
+
+    __slots__ = ("tag", "parent", "depth", "block", "part", "names", "article", "out", "link", "points",
+                 "chars", "linked")
 
     def __init__(self, tag: str, parent: _Node | None, out: bool = False, named: bool = False):
-        self.tag, self.parent, self.named = tag, parent, named
+        self.tag, self.parent = tag, parent
+        self.depth = parent.depth + 1 if parent else 0
+        self.block = self if parent is None or tag in BLOCKS else parent.block  # that holds its text
+        self.part = self if parent is None or named else parent.part
+        self.names = (parent.names if parent else 0) + named
+        self.article = tag in ("article", "main") or (parent is not None and parent.article)
         self.out = out or (parent is not None and parent.out)
         self.link = tag == "a" or (parent is not None and parent.link)
         self.points, self.chars, self.linked = 0.0, 0, 0
@@ -66,9 +87,13 @@ class _Node:
 def _named(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
     if tag in ("html", "body", "article", "main"):
         return False
-    names = " ".join(v for k, v in attrs if k in ("class", "id") and v)
-    tokens = re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower())
-    return not NAMES_LOWERED.isdisjoint(tokens)
+    for name in " ".join(v for k, v in attrs if k in ("class", "id") and v).split():
+        tokens = re.findall("[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", name).lower())
+        while len(tokens) > 1 and tokens[-1] in NAME_ENDINGS:
+            tokens.pop()
+        if tokens and tokens[-1] in NAMES_LOWERED and NAME_OPENINGS.isdisjoint(tokens):
+            return True
+    return False
 
 
 def _left_out(tag: str, attrs: list[tuple[str, str | None]], parent: _Node) -> bool:
@@ -77,7 +102,7 @@ def _left_out(tag: str, attrs: list[tuple[str, str | None]], parent: _Node) -> b
     values = dict(attrs)
     return (values.get("role") in ROLES_LEFT_OUT
             or "hidden" in values or values.get("aria-hidden") == "true"
-            or tag == "header" and not any(n.tag in ("article", "main") for n in parent.up())
+            or tag == "header" and not parent.article
             or tag == "article" and "comment" in (values.get("class") or "").lower())
 
 
@@ -87,6 +112,8 @@ class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.at = _Node("", None)
+        self.nodes = [self.root]  # parents before children
+        self.open: dict[str, list[_Node]] = defaultdict(list)
         self.blocks: list[tuple[_Node, str, int]] = []  # holder, text, characters in links
         self.text: list[str] = []
         self.linked = 0
@@ -103,33 +130,36 @@ class _Page(HTMLParser):
             self.text.append(" ")
         if tag in BLOCKS:
             self.end_block()
-        for node in self.at.up():  # ends that the page leaves out
-            if tag in ENDS.get(node.tag, ()):
-                self.at = node.parent or self.root
-                break
-            if node.tag in BLOCKS:
-                break
+        if tag in ENDS.get(self.at.block.tag, ()):  # an end that the page leaves out
+            self.leave(self.at.block)
         if tag not in VOID:
             self.at = _Node(tag, self.at, _left_out(tag, attrs, self.at), _named(tag, attrs))
+            self.nodes.append(self.at)
+            self.open[tag].append(self.at)
+
+    def leave(self, node: _Node) -> None:
+        """Ends ``node`` and all that is open inside."""
+        while self.at.depth >= node.depth and self.at.parent is not None:
+            self.open[self.at.tag].pop()
+            self.at = self.at.parent
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag in FOREIGN:
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_block()
-        for node in self.at.up():
-            if node.tag == tag and node.parent is not None:
-                self.at = node.parent
-                return
-            if node.tag in BLOCKS and tag not in BLOCKS:
-                return
+        # Ends inside a block do not reach out of it.
+        if self.open[tag] and (tag in BLOCKS or self.open[tag][-1].depth > self.at.block.depth):
+            self.leave(self.open[tag][-1])
 
     def handle_data(self, data: str) -> None:
         if self.at.out:
             return
         if not self.text:
-            self.holder = next(n for n in self.at.up() if n.tag in BLOCKS or n.parent is None)
+            self.holder = self.at.block
         self.text.append(data)
         if self.at.link:
             self.linked += len(data.strip())
@@ -143,24 +173,18 @@ def _points(text: str) -> float:
     return 1 + text.count(",") + min(len(text) / 100, 3)
 
 
-def _main_part(blocks: list[tuple[_Node, str, int]]) -> list[tuple[_Node, str]]:
-    """The blocks whose innermost named element, or lack of one, has the most
-    points; counts their characters in the elements that hold them."""
-    parts, points = [], {}
+def _main_part(blocks: list[tuple[_Node, str, int]]) -> list[tuple[_Node, str, int]]:
+    """The blocks of the part with the most points and of those around it."""
+    points: dict[_Node, float] = defaultdict(float)
     for holder, text, linked in blocks:
-        above = list(holder.up())
-        names = [n for n in above if n.named]
-        parts.append(id(names[0]) if names else 0)
-        lowered = len(names) - any(n.tag in ("article", "main") for n in above)
-        points[parts[-1]] = points.get(parts[-1], 0.0) + (
-            _points(text) * (1 - linked / len(text)) * NAMED_SHARE ** lowered)
-    most = max(points, key=points.__getitem__)
-    kept = [block for block, part in zip(blocks, parts) if part == most]
-    for holder, text, linked in kept:
-        for node in holder.up():
-            node.chars += len(text)
-            node.linked += linked
-    return [(holder, text) for holder, text, _ in kept]
+        points[holder.part] += (_points(text) * (1 - linked / len(text))
+                                * NAMED_SHARE ** (holder.names - holder.article))
+    part = max(points, key=points.__getitem__)
+    around = {part}
+    while part.parent is not None:
+        part = part.parent.part
+        around.add(part)
+    return [block for block in blocks if block[0].part in around]
 
 
 def main_text(html: str | None) -> str:
@@ -172,32 +196,34 @@ def main_text(html: str | None) -> str:
     if not page.blocks:
         return ""
     blocks = _main_part(page.blocks)
-    candidates: dict[int, _Node] = {}
-    for holder, text in blocks:
+    candidates: dict[_Node, None] = {}
+    for holder, text, linked in blocks:
+        holder.chars += len(text)
+        holder.linked += linked
         points = _points(text)
         paragraph = holder.tag in ("p", "pre", "blockquote", "li", "td", *HEADINGS)
         first = holder.parent if paragraph and holder.parent else holder
         for node, share in zip(first.up(), SHARES):
             node.points += points * share
-            candidates[id(node)] = node
-    best = max(candidates.values(), key=_score)
+            candidates[node] = None
+    for node in reversed(page.nodes[1:]):
+        node.parent.chars += node.chars
+        node.parent.linked += node.linked
+    best = max(candidates, key=_score)
     # An article element is its own best container: its headings and parts belong together.
     best = next((n for n in best.up() if n.tag in ("article", "main")), best)
     enough, siblings = 0.2 * _score(best), best.parent
 
-    def kept(holder: _Node) -> bool:
-        below = holder
-        for node in holder.up():
-            if node is best:
-                return True
-            if node is siblings and node is not None:
-                dense = below.chars and below.linked > 0.25 * below.chars
-                return not dense and (below.tag in HEADINGS or below.tag == "p" or below is holder is siblings
-                                      or _score(below) >= enough)
-            below = node
-        return False
+    def like_text(node: _Node) -> bool:
+        dense = node.chars and node.linked > 0.25 * node.chars
+        return not dense and (node.tag in HEADINGS or node.tag == "p" or _score(node) >= enough)
 
-    return "\n".join(text for holder, text in blocks if kept(holder))
+    kept = {best}
+    for node in page.nodes:
+        if node.parent in kept or node.parent is siblings is not None and like_text(node):
+            kept.add(node)
+    return "\n".join(text for holder, text, linked in blocks
+                     if holder in kept or holder is siblings and linked <= 0.25 * len(text))
 
 
 def extract_main_text(html: Column) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import random
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -291,6 +292,30 @@ def test_names_of_wrappers_do_not_hide_the_article(tag):
     assert html_text.main_text(page) == "Head\nFirst, one.\nSecond, with more, words."
 
 
+@pytest.mark.parametrize("page, text", [
+    ("""<div class="social-history"><article><p>First, one.</p><div class="social-history"><p>Second, two.</p></div>
+        <p>Third.</p></article></div>""", "First, one.\nSecond, two.\nThird."),
+    ("""<article><p>Short.</p><div class="related-work"><p>Most, of, the, text, is, here.</p><p>And, here, too.</p>
+        </div><p>End.</p></article>""", "Short.\nMost, of, the, text, is, here.\nAnd, here, too.\nEnd."),
+    ("""<article><p>Short.</p><div class="notice"><p>Most, of, the, text, is, here, whatever, its, name, says.</p>
+        <p>And, here, there, is, more, of, it.</p></div><p>End.</p></article>""",
+     "Short.\nMost, of, the, text, is, here, whatever, its, name, says.\nAnd, here, there, is, more, of, it.\nEnd."),
+    ("<article><p>An icon <svg/> and text, <svg><path/></svg>more.</p></article>", "An icon and text, more."),
+    ("<article><p>One, two, three.</p><div class='share-buttons'>Tell others</div><p>Four.</p></article>",
+     "One, two, three.\nFour."),
+    ("<article><p>One <b>two</i> three</b>.</p></article></div></p><p>", "One two three.")])
+def test_all_of_the_article_is_kept(page, text):
+    assert html_text.main_text(f"<body><nav>Home</nav>{page}<footer>Imprint</footer></body>") == text
+
+
+@pytest.mark.parametrize("page", [
+    "<b>" * 100_000 + "text", "<div>a, b" * 50_000, "<i><p>" + "<b>x</i>" * 50_000, "<p>x" * 100_000])
+def test_time_grows_evenly_with_unclosed_tags(page):
+    started = time.process_time()
+    assert html_text.main_text(page)
+    assert time.process_time() - started < 20
+
+
 def test_archives_round_trip_one_member_per_record(spark):
     long = "é" * 80
     rows = [(3, "http://a/é", long), (1, None, long), (2, "http://a/x%20y", long), (4, "a b\r\nc", "short"), (5, "u", "short"),
