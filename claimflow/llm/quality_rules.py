@@ -3,8 +3,8 @@
 Every text is measured once (word, symbol, capital, repeated-line and
 repeated-phrase counts). Mergeable quantile sketches summarise each measure per
 language and source; a document is rejected when a measure lies far outside
-the middle half of its own group. Groups too small for stable quantiles use the
-merged sketches of their language.
+the middle half of its own group. The fewer documents a group has, the more its
+limits lean on those of its language, and these on those of the whole corpus.
 
 All work is native Spark expressions. A sketch has a fixed size and is combined
 within each input partition first, so a source with a third of all rows sends
@@ -21,7 +21,7 @@ from claimflow.llm.common import BLANKS, fresh_name, let, store, words
 PHRASE = 5  # words in a phrase that counts as repeated when it occurs twice
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
-MIN_GROUP = 200  # documents a group needs for limits of its own
+STEADY = 200  # documents at which a group's own limits count as much as the wider ones
 SPREADS = 4.0  # accepted distance from the middle half, in widths of that half
 
 # Measure -> the smallest width taken for its middle half. A group whose texts
@@ -105,6 +105,15 @@ def _fences(sketch: Column, least: float) -> Column:
         lambda room: F.struct((q[0] - room).alias("low"), (q[1] + room).alias("high"))))
 
 
+def _blend(own: Column, n: Column, wider: Column) -> Column:
+    """Limits between those of ``n`` documents and wider ones, the nearer to the
+    former the more documents there are."""
+    def bound(k: str, end: str) -> Column:
+        return ((n * own[k][end] + STEADY * wider[k][end]) / (n + STEADY)).alias(end)
+
+    return F.struct(*[F.struct(bound(k, "low"), bound(k, "high")).alias(k) for k in MEASURES])
+
+
 def group_limits(measured: DataFrame, counts_column: str, lang: str = "lang",
                  source: str = "source") -> DataFrame:
     """One row per language and source with the lowest and highest accepted
@@ -118,19 +127,19 @@ def group_limits(measured: DataFrame, counts_column: str, lang: str = "lang",
         F.count(F.lit(1)).alias("n"),
         *[F.kll_sketch_agg_double(m).alias(k) for k, m in _measures(c).items()])
     sketches = store(sketches, "quality_sketches")
-
-    by_language = sketches.groupBy("lang").agg(
-        F.sum("n").alias("n"), *[F.kll_merge_agg_double(k).alias(k) for k in MEASURES])
-
-    def limits(name: str) -> Column:
-        return F.struct(*[_fences(F.col(k), least).alias(k) for k, least in MEASURES.items()]
-                        ).alias(name)
-
-    own = sketches.select("lang", "source", "n", limits("own"))
-    shared = by_language.select(F.col("lang").alias("l"), limits("shared"))
-    return own.join(shared, F.col("lang").eqNullSafe(F.col("l")), "left").select(
-        "lang", "source",
-        F.when(F.col("n") >= MIN_GROUP, F.col("own")).otherwise(F.col("shared")).alias("limits"))
+    merged = [F.kll_merge_agg_double(k).alias(k) for k in MEASURES]
+    limits = F.struct(*[_fences(F.col(k), least).alias(k) for k, least in MEASURES.items()])
+
+    # Two numbers per measure; without any documents there are no groups to use them.
+    everywhere = sketches.groupBy().agg(F.count(F.lit(1)).alias("groups"), *merged).where(
+        "groups > 0").select(limits.alias("limits")).first()
+    corpus = F.struct(*[F.struct(*[F.lit(everywhere and everywhere["limits"][k][end]).cast("double").alias(end)
+                                   for end in ("low", "high")]).alias(k) for k in MEASURES])
+    languages = sketches.groupBy("lang").agg(F.sum("n").alias("n"), *merged).select(
+        F.col("lang").alias("l"), _blend(limits, F.col("n"), corpus).alias("wider"))
+    return sketches.select("lang", "source", "n", limits.alias("own")).join(
+        languages, F.col("lang").eqNullSafe(F.col("l"))).select(
+        "lang", "source", _blend(F.col("own"), F.col("n"), F.col("wider")).alias("limits"))
 
 
 def judge(measured: DataFrame, counts_column: str, kept: str = "kept", lang: str = "lang",

@@ -163,6 +163,23 @@ def test_quality_counts_and_filter(docs, texts):
     assert quality_rules.filter_documents(docs.limit(0)).count() == 0
 
 
+def test_limits_move_little_when_a_group_gains_a_document(spark):
+    rng = random.Random(8)
+    rows = [(made_text(rng, 30), "en", "large") for _ in range(600)] + [
+        (" ".join(w * 3 for w in made_text(rng, 30).split()), "en", "small") for _ in range(201)]
+    rows += [(f"{made_text(rng, 30)}", None, None)]
+
+    def limits(n):
+        table = spark.createDataFrame(rows[:600 + n] + rows[-1:], "text string, lang string, source string")
+        measured = table.withColumn("c", quality_rules.counts(F.col("text")))
+        return {r.source: r.limits.word_length for r in quality_rules.group_limits(measured, "c").collect()}
+
+    few, fewer, more = limits(5), limits(199), limits(201)
+    assert set(few) == {"large", "small", None}
+    assert abs(fewer["small"].high - more["small"].high) < 0.5
+    assert few["large"].high < few["small"].high < more["small"].high
+
+
 def test_benchmark_passages_are_found_despite_a_changed_word(spark, docs):
     rng = random.Random(9)
     passage = [f"q{made_text(rng, 1)}{i}" for i in range(30)]
