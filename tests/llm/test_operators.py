@@ -165,12 +165,12 @@ def test_quality_counts_and_filter(docs, texts):
 
 def test_limits_move_little_when_a_group_gains_a_document(spark):
     rng = random.Random(8)
-    rows = [(made_text(rng, 30), "en", "large") for _ in range(600)] + [
+    rows = [(made_text(rng, 30), "en", "large") for _ in range(1200)] + [
         (" ".join(w * 3 for w in made_text(rng, 30).split()), "en", "small") for _ in range(201)]
     rows += [(f"{made_text(rng, 30)}", None, None)]
 
     def limits(n):
-        table = spark.createDataFrame(rows[:600 + n] + rows[-1:], "text string, lang string, source string")
+        table = spark.createDataFrame(rows[:1200 + n] + rows[-1:], "text string, lang string, source string")
         measured = table.withColumn("c", quality_rules.counts(F.col("text")))
         return {r.source: r.limits.word_length for r in quality_rules.group_limits(measured, "c").collect()}
 
