@@ -114,11 +114,12 @@ def paid_per_member_month_by_group(spans: DataFrame, lines: DataFrame,
                          F.when(members > 0, total / members).alias("pmpm"))
 
 
-def covered_member_months(spans: DataFrame, params: RunParams = DEFAULT_PARAMS) -> DataFrame:
-    """Distinct (member, month) pairs of the cycle covered by some span.
+def covered_member_months(spans: DataFrame, params: RunParams = DEFAULT_PARAMS, *by: str) -> DataFrame:
+    """Distinct (member, month) pairs of the cycle covered by some span, for each
+    value of the columns ``by``.
 
-    A member has at most one row per cycle month, so no member, however many
-    spans it has, grows beyond 60 rows here.
+    A member has at most one row per cycle month and value, so no member, however
+    many spans it has, grows beyond 60 rows for each here.
     """
     first = F.lit(params.cycle_start.replace(day=1))
     last = F.lit(params.eoc.replace(day=1))
@@ -126,7 +127,7 @@ def covered_member_months(spans: DataFrame, params: RunParams = DEFAULT_PARAMS)
     lo = F.greatest(month_start(eff), first)
     hi = F.least(month_start(term), last)
     return (spans.where(eff.isNotNull() & term.isNotNull() & (lo <= hi))
-                 .select("dw_member_id",
+                 .select("dw_member_id", *by,
                          F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))).alias("month"))
                  .distinct())
 

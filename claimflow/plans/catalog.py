@@ -19,6 +19,7 @@ from claimflow.functions import dates as D
 from claimflow.functions import rules as R
 from claimflow.functions.strings import clean_name, combined_key, split_tokens
 from claimflow.operators import aggregates as A
+from claimflow.operators import experience
 from claimflow.operators import reports as Q
 from claimflow.operators import risk
 from claimflow.operators.classify import annotate_claims, classify_procedure, derive_facility
@@ -702,6 +703,33 @@ def group_costs_by_risk(spark, sf_dir):
     return risk.compare_groups(scores, risk.base_year_costs(lines, fills))
 
 
+# --- Pricing and reserving ----------------------------------------------------------
+
+def claim_coverage(spark, sf_dir):
+    """The span that covered each medical line's member on the service date."""
+    return experience.assign_claims_to_coverage(_medical(spark, sf_dir), _spans(spark, sf_dir))
+
+
+def claims_reserve(spark, sf_dir):
+    """What services of each cycle month will still cost after the cycle end."""
+    return experience.outstanding_claims_reserve(_medical(spark, sf_dir))
+
+
+def provider_price_index(spark, sf_dir):
+    """Providers' paid amounts against the usual price of what they did."""
+    return experience.provider_cost_index(_medical(spark, sf_dir))
+
+
+def plan_member_months(spark, sf_dir):
+    """Enrolled member-months per plan and cycle year."""
+    return experience.member_months_by_plan(_spans(spark, sf_dir))
+
+
+def reporting_level_costs(spark, sf_dir):
+    """Members, claims and paid amounts at every level of the reporting hierarchy."""
+    return experience.cost_by_reporting_level(_medical(spark, sf_dir), _rx(spark, sf_dir))
+
+
 # --- Code audit and research extract ----------------------------------------------
 
 def codes_without_master(spark, sf_dir):
