@@ -6,7 +6,8 @@ import datetime as dt
 
 import pytest
 
-from claimflow.operators import experience
+from claimflow.operators import experience, reports
+from claimflow.params import RunParams
 
 
 def day(text: str | None) -> dt.date | None:
@@ -89,3 +90,22 @@ def test_levels_add_up_and_missing_ids_are_no_subtotals(spark):
         (3, "T", "C", "G", None, 1, 2, 5.0, 0, 0.0), (3, "T", "C", None, None, 1, 0, 0.0, 1, 2.0),
         (4, "T", "C", "G", None, 1, 1, 5.0, 0, 0.0), (4, "T", "C", "G", "D", 1, 1, 0.0, 0, 0.0),
         (4, "T", "C", None, None, 1, 0, 0.0, 1, 2.0)], key=str)
+
+
+def test_covered_months_are_merged_per_member_before_they_become_rows(spark):
+    rows = [("a", dt.date(2003, 1, 31), dt.date(2003, 3, 1)), ("a", dt.date(2003, 3, 5), dt.date(2003, 4, 2)),
+            ("a", dt.date(2008, 2, 1), dt.date(2008, 4, 30)), ("a", dt.date(2013, 12, 1), dt.date(2030, 1, 1)),
+            ("b", dt.date(1990, 1, 1), dt.date(2040, 1, 1)), ("c", dt.date(2003, 5, 1), None),
+            (None, dt.date(2003, 5, 1), dt.date(2003, 5, 2))]
+    spans = spark.createDataFrame(
+        rows, "dw_member_id string, ins_med_eff_date date, ins_med_term_date date")
+    # Eleven years need more than one set of marks.
+    params = RunParams(cycle_start=dt.date(2003, 1, 1), eoc=dt.date(2013, 12, 31))
+    found = reports.eligibility_gaps(spans, params)
+    assert {tuple(r) for r in found.collect()} == {
+        ("a", dt.date(2003, 1, 1), dt.date(2013, 12, 1), 8, 124, 2),
+        ("b", dt.date(2003, 1, 1), dt.date(2013, 12, 1), 132, 0, 0)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan and "Join" not in plan
+    months = reports.covered_member_months(spans, params)
+    assert months.count() == months.distinct().count() == 141
