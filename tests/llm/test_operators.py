@@ -63,6 +63,24 @@ def test_jaccard_groups_equal_all_pairs(docs, texts, monkeypatch, region):
     assert {i: r.n_shingles for i, r in got.items()} == {i: len(s) for i, s in enumerate(sets)}
 
 
+def test_shingles_shared_by_chance_do_not_group_documents(spark):
+    # Made-up texts of few words: nearly every shingle is in several of them, but no two texts are alike.
+    draw = random.Random(3)
+    rows = [(i, " ".join(draw.choices(WORDS[:18], k=300))) for i in range(1000)]
+    blocks = word_blocks.pack_blocks(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text",
+                                     F.lit(True))
+    signed = jaccard_join.place_documents(blocks, 4, 85).select("set", F.explode("signatures").alias("signature"))
+    shared = signed.groupBy("signature").agg(F.collect_set("set").alias("sets")).where(F.size("sets") > 1)
+    assert signed.select("set").distinct().count() == 1000
+    assert shared.select(F.explode("sets")).distinct().count() < 500
+
+
+def test_common_shingles_lose_no_link(docs, monkeypatch):
+    expected = {(r.row, r.component_id) for r in jaccard_join.similar_documents(docs).collect()}
+    monkeypatch.setattr(jaccard_join, "COMMON_SETS", 2)
+    assert {(r.row, r.component_id) for r in jaccard_join.similar_documents(docs).collect()} == expected
+
+
 def test_large_clusters_are_split_by_few_pivots_in_turns(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "REGION", 12)
     groups = spark.range(5000).select((F.col("id") % 2).alias("group"), F.col("id").alias("set"))
