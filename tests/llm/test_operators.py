@@ -75,6 +75,27 @@ def test_shingles_shared_by_chance_do_not_group_documents(spark):
     assert shared.select(F.explode("sets")).distinct().count() < 500
 
 
+def test_signatures_travel_packed_and_connect_all_that_share_one(spark):
+    draw = random.Random(7)
+    made = [(i << 10, [draw.getrandbits(63) for _ in range(150)]) for i in range(2000)]
+    for at in range(0, 2000, 4):  # two of every four share a signature, and every tenth one shares a frequent one
+        made[at][1][3] = made[at + 1][1][5]
+    for at in range(0, 2000, 10):
+        made[at][1][7] = 12345 << 20
+    packed = jaccard_join.pack_signatures(spark.createDataFrame(made, "row long, signatures array<long>"), 3)
+    size = packed.agg(F.sum(F.length("signatures") + F.length("rows"))).first()[0]
+    assert size < 7.5 * 2000 * 150
+    part = {row: row for row, _ in made}
+    holder = {}
+    for row, signatures in made:
+        for s in signatures:
+            low, high = sorted((part[holder.setdefault(s, row)], part[row]))
+            if low != high:
+                part = {r: low if p == high else p for r, p in part.items()}
+    found = jaccard_join.components(jaccard_join.signature_links(packed)).collect()
+    assert {r.node: r.component for r in found} == {r: p for r, p in part.items() if r != p}
+
+
 def test_common_shingles_lose_no_link(docs, monkeypatch):
     expected = {(r.row, r.component_id) for r in jaccard_join.similar_documents(docs).collect()}
     monkeypatch.setattr(jaccard_join, "COMMON_SETS", 2)
