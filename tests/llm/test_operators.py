@@ -6,8 +6,11 @@ import itertools
 import math
 import random
 import time
+import tracemalloc
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -124,6 +127,33 @@ def test_rows_of_many_partitions_have_numbers_of_their_own(spark):
     assert len(set(rows)) == 4 and min(rows) > 0
 
 
+def test_packing_holds_words_as_numbers(monkeypatch):
+    monkeypatch.setattr(word_blocks, "TaskContext", SimpleNamespace(
+        get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    texts = [made_text(random.Random(i), 3000) for i in range(300)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(300)), pa.array(texts), pa.array(range(300)),
+                                        pa.array([True] * 300)], names=["id", "text", "hash", "marked"])
+    tracemalloc.start()
+    blocks = list(word_blocks._gather(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    block = word_blocks.Block(blocks[0].to_pandas().iloc[0])
+    assert len(blocks) == 1 and block.lengths.tolist() == [len(t.split()) for t in texts]
+    assert len(block.words) > 800_000 and peak < 30e6
+
+
+def test_few_texts_are_suspected_beside_the_removed_ones(spark, docs, monkeypatch):
+    changed = docs.where("doc_id < 9").select(F.xxhash64("text").alias("text_hash"))
+    gone = {r.text for r in docs.where("doc_id < 9").collect()}
+    flagged = jaccard_join._with_suspicion(docs, "text", changed, "suspect")
+    assert flagged.columns == [*docs.columns, "suspect"]
+    assert [r.suspect for r in flagged.collect()].count(True) == sum(r.text in gone for r in docs.collect())
+    # With so few bits that others are suspected too, the same documents stay.
+    expected = sorted(map(str, jaccard_join.keep_one_per_group(docs).collect()))
+    monkeypatch.setattr(jaccard_join, "SPOTS", 64)
+    assert sorted(map(str, jaccard_join.keep_one_per_group(docs).collect())) == expected
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = jaccard_join.keep_one_per_group(docs)
     assert kept.columns == docs.columns
