@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from claimflow.llm import (chat, compression_classifier, decontaminate, html_text, jaccard_join, katz, mixing,
+from claimflow.llm import (chat, common, compression_classifier, decontaminate, html_text, jaccard_join, katz, mixing,
                            quality_rules, url_filter, warc, word_blocks)
 
 DOCS = "doc_id long, text string, lang string, source string, n_words string"
@@ -142,6 +142,38 @@ def test_packing_holds_words_as_numbers(monkeypatch):
     assert len(block.words) > 800_000 and peak < 30e6
 
 
+def moved_by_shuffles(df):
+    """Names of the stored tables below the shuffles of a plan."""
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    depth, moved = None, []
+    for line in lines:
+        at = len(line) - len(line.lstrip(" :+-*(0123456789)"))
+        depth = None if depth is not None and at <= depth else depth
+        if "Exchange hashpartitioning" in line and depth is None:
+            depth = at
+        if "FileScan" in line and depth is not None:
+            moved.append(line)
+    return moved
+
+
+def test_packed_documents_stay_where_they_are(spark, docs, monkeypatch):
+    monkeypatch.setattr(word_blocks, "BLOCK_TOKENS", 500)
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        blocks = word_blocks.pack_blocks(docs, "doc_id", "text", F.lit(True), keyed=True)
+        rows = [int(n) for _, row in blocks.toPandas().iterrows() for n in word_blocks.Block(row).rows()]
+        members = common.store(spark.createDataFrame([(n, 1, 2) for n in rows], "row long, cluster long, size long"),
+                               "members")
+        read = jaccard_join._with_shingles(members, blocks, 4)
+        assert read.count() == len(rows)
+        moved = moved_by_shuffles(read)
+        assert moved and not any("vocabulary" in line for line in moved)
+        assert not [t for t in spark.catalog.listTables() if t.name.startswith("word_blocks")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+
+
 def test_few_texts_are_suspected_beside_the_removed_ones(spark, docs, monkeypatch):
     changed = docs.where("doc_id < 9").select(F.xxhash64("text").alias("text_hash"))
     gone = {r.text for r in docs.where("doc_id < 9").collect()}
