enrich_diagnoses: keep all nine diagnosis lookups in generated code

Symptom: Grouping nine diagnosis slots of a claim line took far more CPU than writing the widened line needs.
Evidence: Each lookup added five columns, so from the seventh on rows had over 100 columns; Spark left those three joins out of generated code and copied the whole line at each.
Fix: With several slots, each lookup brings its four attributes as one array, which is unpacked once at the end; a single slot keeps plain columns, so unused attributes are still pruned.
Effect: at 1 GB of input CPU 1034 -> 729 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 87 -> 59 s, peak JVM execution memory of a task 304 -> 304 MB; at 6 GB of input CPU 5104 -> 3342 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 3.57 GB, longest task 136 -> 97 s, peak JVM execution memory of a task 304 -> 304 MB; with hot keys, at 1 GB of input CPU 1067 -> 757 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 88 -> 68 s, peak JVM execution memory of a task 304 -> 304 MB.

@@ -93,15 +93,21 @@ def enrich_diagnoses(lines: DataFrame, diag_master: DataFrame, slots: int = DIAG
     small = is_small(dim)
     out = lines
     new_cols: dict[str, Column] = {}
+    # Spark leaves joins of more than 100 columns (spark.sql.codegen.maxFields) out of
+    # generated code and copies the whole line at each. Several slots therefore bring their
+    # attributes as one array each; a single slot keeps columns, so unused ones are pruned.
+    as_array = slots > 1
+    attrs = [src for _, src in DIAG_ATTRS]
     for i in range(1, slots + 1):
         p = f"_d{i}_"
-        side = dim.select(F.col("diagnosis_code").alias(p + "code"),
-                          *[F.col(src).alias(p + src) for _, src in DIAG_ATTRS])
-        side = maybe_broadcast(side, small)
+        values = ([F.array(*attrs).alias(p + "attrs")] if as_array
+                  else [F.col(src).alias(p + src) for src in attrs])
+        side = maybe_broadcast(dim.select(F.col("diagnosis_code").alias(p + "code"), *values), small)
         out = out.join(side, out[f"svc_diag_{i}_code"] == side[p + "code"], "left")
-        matched = F.col(p + "code").isNotNull()
-        for name, src in DIAG_ATTRS:
-            new_cols[f"diag{i}_{name}"] = _slot_value(matched, F.col(p + src), fill_blank)
+        matched = F.col(p + ("attrs" if as_array else "code")).isNotNull()
+        for at, (name, src) in enumerate(DIAG_ATTRS):
+            value = F.get(F.col(p + "attrs"), at) if as_array else F.col(p + src)
+            new_cols[f"diag{i}_{name}"] = _slot_value(matched, value, fill_blank)
     return _place(lines, out, new_cols)
 
 

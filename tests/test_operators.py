@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimflow.operators.classify import PROCEDURE_CATEGORIES, category_code_rows
+from claimflow.operators.enrich import enrich_diagnoses
 from claimflow.operators.identity import dense_ids, unique_ids
 from claimflow.operators.reshape import union_all_padded, union_distinct_padded
 from claimflow.plans import catalog as C
@@ -71,6 +72,28 @@ def test_enrich_diagnoses_matches_dictionary(spark, sf_small):
         assert_same_rows([tuple(r) for r in got.select(cols).collect()], expected, "diag")
 
 
+@pytest.mark.parametrize("slots", [1, 2])
+@pytest.mark.parametrize("fill_blank", [False, True])
+def test_enrich_diagnoses_keeps_odd_lines(spark, slots, fill_blank):
+    lookup = spark.createDataFrame(
+        [("A1", "g1", "", "s1", None), ("B2", "g2", "two", "s2", "second")],
+        "diagnosis_code string, grouper_id string, grouper_desc string, "
+        "super_grouper_id string, super_grouper_desc string")
+    lines = spark.createDataFrame(
+        [("1", "A1", None, "old"), ("1", "A1", None, "old"), ("2", "", "B2", None), (None, "a1", "A1", "")],
+        "dw_record_id string, svc_diag_1_code string, svc_diag_2_code string, diag1_grouper_id string")
+    miss = ("Ungroupable",) * 4
+    blank, missing = ("Ungroupable", "Ungroupable") if fill_blank else ("", None)
+    a1, b2 = ("g1", blank, "s1", missing), ("g2", "two", "s2", "second")
+    expected = [("1", a1, miss), ("1", a1, miss), ("2", miss, b2), (None, miss, a1)]
+    got = enrich_diagnoses(lines, None, slots=slots, fill_blank=fill_blank, lookup=lookup)
+    names = [f"diag{i}_{a}" for i in range(1, slots + 1)
+             for a in ("grouper_id", "grouper_desc", "supergrouper_id", "supergrouper_desc")]
+    assert got.columns == lines.columns + names[1:]
+    assert_same_rows([tuple(r) for r in got.select("dw_record_id", *names).collect()],
+                     [(i, *sum(found[:slots], ())) for i, *found in expected], "odd lines")
+
+
 def test_enrich_procedures_matches_dictionary(spark, sf_small):
     master = [r.asDict() for r in read_table(spark, sf_small, "proc_master").collect()]
     attrs = ("grouper_id", "grouper_desc", "sub_grouper_id", "sub_grouper_desc")

@@ -18,6 +18,15 @@ def test_lookups_are_broadcast(spark, sf_small):
     assert "SortMergeJoin" not in plan
 
 
+def test_diagnosis_lookups_run_in_generated_code(spark, sf_tiny):
+    grouped = C.diagnosis_groups(spark, sf_tiny)
+    grouped.collect()
+    joins = [line for line in _plan(grouped).split("== Initial Plan ==")[0].splitlines()
+             if "BroadcastHashJoin" in line]
+    assert len(joins) == 9
+    assert all("*(" in line.split("BroadcastHashJoin")[0] for line in joins)
+
+
 @pytest.mark.parametrize("name", ["supergroup_paid", "cleansed_medical", "typed_medical_records",
                                   "procedure_groups", "pmpm_by_month", "repeated_claim_lines"])
 def test_no_python_in_builtin_queries(spark, sf_small, name):
