@@ -238,15 +238,11 @@ def rejected_fields(checked: DataFrame, keep: list[str]) -> DataFrame:
     Columns: the ``keep`` columns, ``field``, ``type`` and ``value`` (the raw
     text). A short record gives field NULL, type 'record' and its field count.
     """
-    invalid = (checked.where(F.col(STATUS) == F.lit("invalid"))
-                      .select(*keep, F.explode(F.col(ERRORS)).alias("e"))
-                      .select(*keep, F.col("e.field").alias("field"),
-                              F.col("e.type").alias("type"), F.col("e.value").alias("value")))
-    short = (checked.where(F.col(STATUS) == F.lit("short"))
-                    .select(*keep, F.lit(None).cast("string").alias("field"),
-                            F.lit("record").alias("type"),
-                            F.size(F.col(FIELDS)).cast("string").alias("value")))
-    return invalid.unionByName(short)
+    record = F.struct(F.lit(None).cast("string").alias("field"), F.lit("record").alias("type"),
+                      F.size(F.col(FIELDS)).cast("string").alias("value"))
+    rejects = F.when(F.col(STATUS) == F.lit("short"), F.array(record)).otherwise(F.col(ERRORS))
+    return (checked.where(F.col(STATUS).isin("invalid", "short"))
+                   .select(*keep, F.inline(rejects)))
 
 
 def lenient_records(records: DataFrame, layout: Layout, keep: list[str],

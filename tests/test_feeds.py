@@ -11,7 +11,7 @@ from claimflow.plans import catalog as C
 from claimflow.plans.feeds import layouts_from_tables, stage_feed
 from claimflow.session import read_table
 from claimflow.sources.layout import (
-    Layout, check_records, fail_on_invalid, lenient_records)
+    Layout, check_mixed_records, check_records, fail_on_invalid, lenient_records, rejected_fields)
 from tests.conftest import assert_same_rows
 from tests.feed_model import check
 
@@ -89,6 +89,20 @@ def test_trap_matches_model(spark, sf_small, records, layouts):
     assert_same_rows([tuple(x) for x in got.collect()], expected, "trap_rejects")
 
 
+def test_trap_of_odd_records(spark):
+    # Made-up records for this test: bad fields, missing fields, blank, missing and repeated ones.
+    layouts = {"a": Layout.from_pairs([("n", "int"), ("t", "string"), ("m", "int")])}
+    records = spark.createDataFrame(
+        [(1, "a", "x^t^y"), (2, "a", "1^t"), (2, "a", "1^t"), (3, "a", "z"), (4, "a", " \t"),
+         (5, "a", None), (6, "a", "1^^2"), (7, "b", "x"), (8, None, "x"), (None, "a", "1^t^q")],
+        "record_id int, feed string, value string")
+    checked = check_mixed_records(records, layouts, separator="^")
+    expected = [(1, "n", "int", "x"), (1, "m", "int", "y"), (2, None, "record", "2"),
+                (2, None, "record", "2"), (3, None, "record", "1"), (None, "m", "int", "q")]
+    assert_same_rows([tuple(r) for r in rejected_fields(checked, ["record_id"]).collect()],
+                     expected, "trap")
+
+
 def test_lenient_typing_matches_model(spark, sf_small, records, layouts):
     layout = layouts["eligibility"]
     expected = []

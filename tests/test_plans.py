@@ -44,6 +44,10 @@ def test_record_split_is_not_copied_per_field(spark, sf_small):
     assert plan.count("split(") <= 3
 
 
+def test_trap_reads_records_once(spark, sf_tiny):
+    assert _plan(C.all_trapped_fields(spark, sf_tiny)).count("FileScan") == 1
+
+
 def test_filters_and_columns_reach_the_scan(spark, sf_small):
     plan = _plan(C.filtered_claim_lines(spark, sf_small))
     pushed = plan[plan.index("PushedFilters: ["):]
