@@ -18,8 +18,9 @@ def test_lookups_are_broadcast(spark, sf_small):
     assert "SortMergeJoin" not in plan
 
 
-def test_diagnosis_lookups_run_in_generated_code(spark, sf_tiny):
-    grouped = C.diagnosis_groups(spark, sf_tiny)
+@pytest.mark.parametrize("name", ["diagnosis_groups", "diagnosis_groups_fill_blank"])
+def test_diagnosis_lookups_run_in_generated_code(spark, sf_tiny, name):
+    grouped = getattr(C, name)(spark, sf_tiny)
     grouped.collect()
     joins = [line for line in _plan(grouped).split("== Initial Plan ==")[0].splitlines()
              if "BroadcastHashJoin" in line]
